@@ -427,7 +427,9 @@ def loss_value_quantiles(
     long run of equal values its rank overshoots. Pass 2 counts, per
     category, the values <= ``v`` and < ``v`` (and finds the largest value
     below ``v``) by joining the per-category candidates, one row per
-    category, and keeps the candidate whose rank is closer to ``q x n``.
+    category. The largest value below ``v`` is kept only when its rank lies
+    within 1 % of ``q x n`` and the rank of ``v`` does not; otherwise ``v``,
+    whose run of equal values covers ``q x n``, is the answer.
     """
     t = StationTables(spark, data_dir)
     p = t.products.select(F.col("id").alias("_p_id"), "category")
@@ -458,9 +460,10 @@ def loss_value_quantiles(
 
     def pick(tag: str, quantile: float) -> Column:
         target = F.col("n") * F.lit(quantile)
-        upper = F.abs(F.col(f"_le{tag}") - target)
-        lower = F.abs(F.col(f"_lt{tag}") - target)
-        use_lower = F.col(f"_below{tag}").isNotNull() & (lower < upper)
+        band = F.col("n") * F.lit(0.01)
+        upper_ok = F.abs(F.col(f"_le{tag}") - target) <= band
+        lower_ok = F.abs(F.col(f"_lt{tag}") - target) <= band
+        use_lower = F.col(f"_below{tag}").isNotNull() & ~upper_ok & lower_ok
         return F.when(use_lower, F.col(f"_below{tag}")).otherwise(F.col(f"_v{tag}"))
 
     return counts.select(
