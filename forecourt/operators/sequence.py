@@ -55,13 +55,15 @@ def _ranged(
 def _join_blocks(
     ranged: DataFrame, blocks: DataFrame, group_cols: Sequence[str]
 ) -> DataFrame:
-    cond = ranged[_PART] == blocks[_PART]
-    for g in group_cols:
-        cond = cond & ranged[g].eqNullSafe(blocks[g])
-    kept = [c for c in blocks.columns if c != _PART and c not in group_cols]
-    return ranged.join(blocks, cond, "inner").select(
-        *[ranged[c] for c in ranged.columns], *[blocks[c] for c in kept]
+    renamed = blocks.select(
+        *[F.col(c).alias(f"_blk{c}") if c == _PART or c in group_cols else F.col(c)
+          for c in blocks.columns]
     )
+    cond = F.col(_PART) == F.col(f"_blk{_PART}")
+    for g in group_cols:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_blk{g}"))
+    out = ranged.join(renamed, cond, "inner")
+    return out.drop(f"_blk{_PART}", *[f"_blk{g}" for g in group_cols])
 
 
 def sequence_within(

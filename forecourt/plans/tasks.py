@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import percent
 from forecourt.functions.times import due_parsed, due_seconds, hhmm, seconds_of
+from forecourt.operators.pairs import replicated_pairs
 from forecourt.plans import calendar
 from forecourt.plans.intake import completions_table
 from forecourt.plans.intake import APPLY_TASK_COMPLETIONS_SQL
@@ -114,22 +115,13 @@ def team_list(
     )
 
 
-def _replication_buckets(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def employee_lists(
     tasks: DataFrame, users: DataFrame, completions_of_day: DataFrame, now: dt.datetime
 ) -> DataFrame:
     """Each active employee's list: team tasks plus own tasks, own completion."""
     t = active_tasks(tasks)
     staff = active_employees_of(users).select(F.col("id").alias("user_id"))
-    buckets = _replication_buckets(staff)
-    team = t.where(F.col("responsible_user_id").isNull()).withColumn(
-        "_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
-    )
-    keyed_staff = staff.withColumn("_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)))
-    team_pairs = keyed_staff.join(team, "_bucket").drop("_bucket")
+    team_pairs = replicated_pairs(staff, t.where(F.col("responsible_user_id").isNull()))
     own = t.where(F.col("responsible_user_id").isNotNull())
     own_pairs = staff.join(own, staff["user_id"] == own["responsible_user_id"])
     pairs = team_pairs.unionByName(own_pairs)
