@@ -160,3 +160,116 @@ JOIN users u ON u.active = 1
  AND translate(u.email, '{_UPPER}', '{_LOWER}') = translate(trim(c.email), '{_UPPER}', '{_LOWER}')
 GROUP BY c.change_id
 """
+
+
+# --------------------------------------------------------------------------
+# ordered account changes
+
+USER_VALUES = ("name", "email", "role", "active")
+
+
+def _new_ids(changes: DataFrame, table: DataFrame, target_col: str) -> DataFrame:
+    """``_target``: the edited id, or a fresh id for a creation.
+
+    Fresh ids follow the largest id of the table and of the feed, in
+    (changed_at, change_id) order, numbered in a distributed way.
+    """
+    from forecourt.operators.sequence import sequence_within
+
+    top_table = table.agg(F.max("id").alias("m")).first()["m"] or 0
+    top_feed = changes.agg(F.max(target_col).alias("m")).first()["m"] or 0
+    top = max(int(top_table), int(top_feed))
+    creates = sequence_within(
+        changes.where(F.col(target_col).isNull()), [], ["changed_at", "change_id"], "_pos"
+    ).withColumn("_target", F.lit(top) + F.col("_pos")).drop("_pos")
+    edits = changes.where(F.col(target_col).isNotNull()).withColumn("_target", F.col(target_col))
+    return edits.unionByName(creates)
+
+
+def decide_user_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every account change with its status, decided in (changed_at, change_id) order.
+
+    Refusals: 'bad_role' (trimmed role not one of the three), 'unknown_user'
+    (edit of an id that does not exist), 'last_admin' (the edit would leave
+    no other active administrator), 'duplicate_email' (the lower-cased,
+    trimmed email is held by another account at that moment).
+    """
+    from forecourt.operators.ordered_changes import OK, admins_before, apply_in_order
+    from forecourt.vocabulary import ROLES
+
+    staged = _new_ids(changes, users, "user_id")
+    known = users.select(F.col("id").alias("_k_id"))
+    staged = staged.join(known, staged["_target"] == known["_k_id"], "left").withColumn(
+        "_known", F.col("_k_id").isNotNull()
+    ).drop("_k_id")
+    staged = staged.select(
+        "change_id", "changed_at", "user_id", "_target", "_known",
+        F.col("name").alias("_new_name"),
+        F.lower(F.trim("email")).alias("_new_email"),
+        F.trim("role").alias("_new_role"),
+        F.col("active").alias("_new_active"),
+    )
+    local = (
+        F.when(~F.coalesce(F.col("_new_role").isin(*ROLES), F.lit(False)), F.lit("bad_role"))
+        .when(F.col("user_id").isNotNull() & ~F.col("_known"), F.lit("unknown_user"))
+    )
+    base_admins = users.where(
+        (F.col("role") == ROLE_ADMIN) & (F.col("active") == 1)
+    ).count()
+
+    def last_admin(df: DataFrame) -> DataFrame:
+        was_admin = (F.col("_prev_role") == ROLE_ADMIN) & (F.col("_prev_active") == 1)
+        is_admin = (F.col("_new_role") == ROLE_ADMIN) & (F.col("_new_active") == 1)
+        counted = admins_before(df, base_admins, is_admin, was_admin)
+        refuse = F.col("_known") & F.coalesce(was_admin, F.lit(False)) & ~F.coalesce(
+            is_admin, F.lit(False)
+        ) & (F.col("_admins_before") <= 1)
+        return counted.withColumn("_guard", F.when(refuse, F.lit("last_admin"))).drop(
+            "_admins_before"
+        )
+
+    decided = apply_in_order(
+        users, staged, "email", USER_VALUES, local, "duplicate_email", guard=last_admin
+    )
+    ok = F.col("status") == OK
+    return decided.select(
+        "change_id", "status", "changed_at",
+        F.when(ok, F.col("_target")).alias("user_id"),
+        *[F.when(ok, F.col(f"_new_{c}")).alias(c) for c in USER_VALUES],
+    )
+
+
+def apply_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account change with its status and the account right after it."""
+    t = StationTables(spark, data_dir)
+    return decide_user_changes(t.users, t.user_changes).select(
+        "change_id", "status", "user_id", "name", "email", "role",
+        F.col("active").cast("int"),
+    )
+
+
+def users_after_changes(users: DataFrame, decided: DataFrame) -> DataFrame:
+    """Accounts snapshot after the accepted changes (last accepted one wins)."""
+    accepted = decided.where(F.col("status") == "ok")
+    last = latest_per_key(accepted, ["user_id"], ["changed_at", "change_id"], list(USER_VALUES))
+    last = last.select(
+        F.col("user_id").alias("id"), *[F.col(c).alias(f"_n_{c}") for c in USER_VALUES],
+        F.col("changed_at").alias("_n_at"),
+    )
+    joined = users.join(last, "id", "full")
+    return joined.select(
+        "id",
+        *[F.coalesce(F.col(f"_n_{c}"), F.col(c)).alias(c) for c in USER_VALUES],
+        F.coalesce("created_at", "_n_at").alias("created_at"),
+    )
+
+
+def write_user_changes(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the new accounts snapshot and the refused changes with reasons."""
+    t = StationTables(spark, data_dir)
+    decided = decide_user_changes(t.users, t.user_changes).checkpoint(eager=True)
+    base = out_dir.rstrip("/")
+    users_after_changes(t.users, decided).write.mode("errorifexists").parquet(f"{base}/users")
+    decided.where(F.col("status") != "ok").select(
+        "change_id", F.col("status").alias("reason")
+    ).write.mode("errorifexists").parquet(f"{base}/refused")
