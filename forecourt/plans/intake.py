@@ -451,34 +451,29 @@ GROUP BY 1, 2, 3
 # idempotent writers
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> int:
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> None:
     """Append ``rows`` whose ``key`` is not yet in the Parquet table at ``path``.
 
-    Returns the number of rows appended. A rerun over the same input, or a
-    re-delivered batch, appends nothing twice.
+    One job: the anti-join reads the target's files as listed when the job
+    is planned and the new files are committed at the end, so a rerun over
+    the same input, or a re-delivered batch, appends nothing twice.
     """
-    fresh = rows
-    try:
+    fresh = rows.dropDuplicates([key])
+    if _exists(spark, path):
         existing = spark.read.parquet(path).select(F.col(key).alias("_seen"))
-        fresh = rows.join(existing, rows[key] == existing["_seen"], "left_anti")
-    except Exception as exc:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    fresh = fresh.dropDuplicates([key])
-    fresh = fresh.checkpoint(eager=True)
-    n = fresh.count()
-    if n:
-        fresh.write.mode("append").parquet(path)
-    return n
+        fresh = fresh.join(existing, fresh[key] == existing["_seen"], "left_anti")
+    fresh.write.mode("append").parquet(path)
 
 
 def run_loss_intake(
     spark: SparkSession, data_dir: str, losses_path: str, quarantine_path: str
-) -> tuple[int, int]:
+) -> None:
     """Append accepted declarations to ``losses_path``; quarantine the rest."""
-    from forecourt.session import checkpoint_dir
-
-    checkpoint_dir(spark)
     t = StationTables(spark, data_dir)
     checked = validate_declarations(t.loss_declarations, t.products)
     accepted = checked.where(F.col("status") == "ok").select(
@@ -488,29 +483,22 @@ def run_loss_intake(
     rejected = checked.where(F.col("status") != "ok").select(
         "decl_id", F.col("status").alias("reason"), "declared_at"
     )
-    return (
-        append_new(spark, accepted, losses_path, "id"),
-        append_new(spark, rejected, quarantine_path, "decl_id"),
-    )
+    append_new(spark, accepted, losses_path, "id")
+    append_new(spark, rejected, quarantine_path, "decl_id")
 
 
 def run_clock_intake(
     spark: SparkSession, data_dir: str, attendance_path: str, quarantine_path: str
-) -> tuple[int, int]:
+) -> None:
     """Append accepted taps to ``attendance_path``; quarantine the rest."""
-    from forecourt.session import checkpoint_dir
-
-    checkpoint_dir(spark)
     t = StationTables(spark, data_dir)
     checked = validate_clock_events(t.clock_events, t.users)
     accepted = checked.where(F.col("status") == "ok").drop("status", "moment")
     rejected = checked.where(F.col("status") != "ok").select(
         "event_id", "user_id", F.col("status").alias("reason"), "moment"
     )
-    return (
-        append_new(spark, accepted, attendance_path, "event_id"),
-        append_new(spark, rejected, quarantine_path, "event_id"),
-    )
+    append_new(spark, accepted, attendance_path, "event_id")
+    append_new(spark, rejected, quarantine_path, "event_id")
 
 
 def run_completion_merge(
@@ -522,9 +510,6 @@ def run_completion_merge(
     The merged table is written as a new snapshot at ``snapshot_path``
     (readers switch to it atomically); returns its row count.
     """
-    from forecourt.session import checkpoint_dir
-
-    checkpoint_dir(spark)
     t = StationTables(spark, data_dir)
     classified = classify_clicks(drop_copies(t.completion_events, "event_id"), t.tasks, t.users)
     refused = classified.where(F.col("reason").isNotNull()).select(
@@ -532,12 +517,9 @@ def run_completion_merge(
     )
     append_new(spark, refused, quarantine_path, "event_id")
     incoming = fold_completions(classified.where(F.col("reason").isNull()))
-    try:
-        current = spark.read.parquet(completions_path)
-        merged = merge_completions(current, incoming)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    if _exists(spark, completions_path):
+        merged = merge_completions(spark.read.parquet(completions_path), incoming)
+    else:
         merged = incoming
     merged.write.mode("errorifexists").parquet(snapshot_path)
     return spark.read.parquet(snapshot_path).count()
