@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import (
@@ -31,6 +31,7 @@ from forecourt.functions.numbers import (
     value_of,
 )
 from forecourt.operators.fold import latest_per_key
+from forecourt.operators.pairs import attach_scalars
 from forecourt.operators.scope import scoped_rows, scoped_totals, split_viewers
 from forecourt.plans import calendar
 from forecourt.plans.sqlparts import ENRICHED_LOSSES, iso_day as iso_day_sql
@@ -490,8 +491,8 @@ def product_loss_share(
 ) -> DataFrame:
     """Each product's share of loss value over the ``days`` days to ``as_of``.
 
-    The grand total is taken over the per-product aggregate, whose size is
-    bounded by the catalogue, not by the number of losses.
+    The grand total is a one-row aggregate of the per-product totals,
+    attached to each product by a broadcast of that single row.
     """
     t = StationTables(spark, data_dir)
     start = as_of - dt.timedelta(days=days - 1)
@@ -502,8 +503,11 @@ def product_loss_share(
         .groupBy("product_id", "name")
         .agg(F.count(F.lit(1)).alias("losses"), money_sum("value").alias("total_value"))
     )
-    grand = F.sum("total_value").over(Window.partitionBy())
-    return per_product.withColumn("share", F.col("total_value") / grand)
+    grand = per_product.agg(F.sum("total_value").alias("_grand"))
+    return attach_scalars(per_product, grand).select(
+        "product_id", "name", "losses", "total_value",
+        (F.col("total_value") / F.col("_grand")).alias("share"),
+    )
 
 
 PRODUCT_LOSS_SHARE_SQL = f"""

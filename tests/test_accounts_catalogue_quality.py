@@ -77,3 +77,11 @@ def test_positions_are_dense_and_ordered(spark):
     for rows in by_group.values():
         rows.sort()
         assert [s for _, s in rows] == list(range(1, len(rows) + 1))
+
+
+def test_purged_tables_written(spark, small_dir, tmp_path):
+    Q.write_purged_tables(spark, small_dir, str(tmp_path / "purged"))
+    report = {r["table_name"]: r for r in Q.cascade_delete_users(spark, small_dir).collect()}
+    for name, row in report.items():
+        kept = spark.read.parquet(str(tmp_path / "purged" / name)).count()
+        assert kept == row["rows_before"] - row["rows_removed"]
