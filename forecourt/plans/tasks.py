@@ -1,10 +1,9 @@
 """Recurring tasks: day lists, KPIs, overdue alerts, history and reports.
 
 A task with no responsible user is a team task: it appears on every
-employee's list. Per-employee figures are computed from per-owner counts
-(the null owner being the team group) looked up through an exploded
-``[own id, null]`` key, an equi-join, so no employee x task pairs are built
-for figures. The per-employee listing, which consists of those pairs by
+employee's list. Per-employee figures are computed from the one-row team
+counts (attached by broadcast) and per-owner counts (an equi-join), so no
+employee x task pairs are built for figures. The per-employee listing, which consists of those pairs by
 definition, replicates the team tasks over hash buckets of employees so no
 single task holds all pairs.
 """
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import percent
 from forecourt.functions.times import due_parsed, due_seconds, hhmm, seconds_of
-from forecourt.operators.pairs import replicated_pairs
+from forecourt.operators.pairs import attach_scalars, replicated_pairs
 from forecourt.plans import calendar
 from forecourt.plans.intake import completions_table
 from forecourt.plans.intake import APPLY_TASK_COMPLETIONS_SQL
@@ -149,27 +148,28 @@ def employee_figures(
     """Per active employee: total, completed, overdue of the visible tasks.
 
     total = team tasks + own tasks; completed = the employee's completions
-    of visible tasks; overdue = open visible tasks due before now. Counts
-    come from per-owner aggregates; each employee looks up its own owner row
-    and the team (null owner) row through an exploded key.
+    of visible tasks; overdue = open visible tasks due before now. The team
+    figures are a one-row aggregate attached by broadcast; own-task figures
+    are per-owner aggregates joined on the employee id. No employee x task
+    pairs are formed.
     """
     now_s = float(seconds_of(now))
     t = active_tasks(tasks)
-    per_owner = t.groupBy(F.col("responsible_user_id").alias("_owner")).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count(F.when(F.col("due_seconds") < now_s, 1)).alias("_late"),
+    late = F.count(F.when(F.col("due_seconds") < now_s, 1))
+    team = t.where(F.col("responsible_user_id").isNull()).agg(
+        F.count(F.lit(1)).alias("_team_n"), late.alias("_team_late")
     )
+    own = t.where(F.col("responsible_user_id").isNotNull()).groupBy(
+        F.col("responsible_user_id").alias("_owner")
+    ).agg(F.count(F.lit(1)).alias("_own_n"), late.alias("_own_late"))
     staff = active_employees_of(users).select(F.col("id").alias("user_id"))
-    lookups = staff.withColumn(
-        "_key", F.explode(F.array(F.col("user_id"), F.lit(None).cast("bigint")))
-    )
-    counts = (
-        lookups.join(per_owner, lookups["_key"].eqNullSafe(per_owner["_owner"]), "left")
-        .groupBy("user_id")
-        .agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total"),
-            F.coalesce(F.sum("_late"), F.lit(0)).cast("bigint").alias("_late_total"),
-        )
+    counts = attach_scalars(staff, team).join(
+        own, F.col("user_id") == F.col("_owner"), "left"
+    ).select(
+        "user_id",
+        (F.col("_team_n") + F.coalesce("_own_n", F.lit(0))).cast("bigint").alias("total"),
+        (F.col("_team_late") + F.coalesce("_own_late", F.lit(0))).cast("bigint")
+        .alias("_late_total"),
     )
     vis = t.select(
         F.col("id").alias("_t_id"), F.col("responsible_user_id").alias("_owner"), "due_seconds"

@@ -9,11 +9,14 @@ from pyspark.sql import SparkSession
 
 # Settings every forecourt job relies on: wall-clock timestamps are read in
 # UTC, adaptive execution re-plans joins (size-checked broadcast, skew split)
-# and coalesces small shuffle partitions at runtime.
+# and coalesces shuffle partitions to the advisory size at runtime (by size,
+# not to keep a minimum parallelism, so small shuffles do not pay for many
+# near-empty tasks).
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),

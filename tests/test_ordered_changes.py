@@ -134,14 +134,12 @@ def test_written_snapshots(spark, small_dir, tmp_path):
     AC.write_user_changes(spark, small_dir, str(tmp_path / "users"))
     users = spark.read.parquet(str(tmp_path / "users" / "users"))
     decided = AC.apply_user_changes(spark, small_dir)
-    created = decided.where("status = 'ok' AND user_id NOT IN (SELECT id FROM VALUES (0) v(id))")
     assert users.select("id").distinct().count() == users.count()
     new_ids = {r["user_id"] for r in decided.where("status = 'ok'").collect()} - {
         r["id"] for r in t.users.select("id").collect()}
     assert users.count() == t.users.count() + len(new_ids)
     refused = spark.read.parquet(str(tmp_path / "users" / "refused"))
     assert refused.count() == decided.where("status <> 'ok'").count()
-    assert created.count() >= 0
 
     CA.write_product_changes(spark, small_dir, str(tmp_path / "products"))
     products = spark.read.parquet(str(tmp_path / "products" / "products"))
