@@ -41,12 +41,12 @@ def _unicode_digits() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-_DIGITS_FROM, _DIGITS_TO = _unicode_digits()
+UNICODE_DIGITS, ASCII_DIGITS = _unicode_digits()
 
 
 def ascii_digits(text: Column | str) -> Column:
     """Replace Unicode decimal digits (full-width, Arabic-Indic, ...) by 0-9."""
-    return F.translate(_col(text), _DIGITS_FROM, _DIGITS_TO)
+    return F.translate(_col(text), UNICODE_DIGITS, ASCII_DIGITS)
 
 
 def normalized_number_text(text: Column | str) -> Column:

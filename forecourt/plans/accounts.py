@@ -168,24 +168,6 @@ GROUP BY c.change_id
 USER_VALUES = ("name", "email", "role", "active")
 
 
-def _new_ids(changes: DataFrame, table: DataFrame, target_col: str) -> DataFrame:
-    """``_target``: the edited id, or a fresh id for a creation.
-
-    Fresh ids follow the largest id of the table and of the feed, in
-    (changed_at, change_id) order, numbered in a distributed way.
-    """
-    from forecourt.operators.sequence import sequence_within
-
-    top_table = table.agg(F.max("id").alias("m")).first()["m"] or 0
-    top_feed = changes.agg(F.max(target_col).alias("m")).first()["m"] or 0
-    top = max(int(top_table), int(top_feed))
-    creates = sequence_within(
-        changes.where(F.col(target_col).isNull()), [], ["changed_at", "change_id"], "_pos"
-    ).withColumn("_target", F.lit(top) + F.col("_pos")).drop("_pos")
-    edits = changes.where(F.col(target_col).isNotNull()).withColumn("_target", F.col(target_col))
-    return edits.unionByName(creates)
-
-
 def decide_user_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
     """Every account change with its status, decided in (changed_at, change_id) order.
 
@@ -194,10 +176,11 @@ def decide_user_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
     no other active administrator), 'duplicate_email' (the lower-cased,
     trimmed email is held by another account at that moment).
     """
+    from forecourt.operators.ids import with_target_ids
     from forecourt.operators.ordered_changes import OK, admins_before, apply_in_order
     from forecourt.vocabulary import ROLES
 
-    staged = _new_ids(changes, users, "user_id")
+    staged = with_target_ids(changes, users, "user_id")
     known = users.select(F.col("id").alias("_k_id"))
     staged = staged.join(known, staged["_target"] == known["_k_id"], "left").withColumn(
         "_known", F.col("_k_id").isNotNull()

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import (
-    _DIGITS_FROM,
-    _DIGITS_TO,
+    UNICODE_DIGITS,
+    ASCII_DIGITS,
     is_decimal_number,
     normalized_number_text,
     parse_decimal,
@@ -84,7 +84,7 @@ def validate_declarations(declarations: DataFrame, products: DataFrame) -> DataF
             "status",
             "product_id",
             "user_id",
-            F.when(ok, F.translate(qty_text, _DIGITS_FROM, _DIGITS_TO).try_cast("double"))
+            F.when(ok, F.translate(qty_text, UNICODE_DIGITS, ASCII_DIGITS).try_cast("double"))
             .alias("quantity"),
             F.when(ok, F.coalesce(motive, F.lit(DEFAULT_MOTIVE))).otherwise(motive).alias("motive"),
             F.when(
@@ -107,7 +107,7 @@ def ingest_loss_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _QN = "replace(trim(d.quantity_text), ',', '.')"
-_QA = f"translate({_QN}, '{_DIGITS_FROM}', '{_DIGITS_TO}')"
+_QA = f"translate({_QN}, '{UNICODE_DIGITS}', '{ASCII_DIGITS}')"
 _QA_PLAIN = _QA.replace("d.quantity_text", "quantity_text")
 
 INGEST_LOSS_DECLARATIONS_SQL = f"""

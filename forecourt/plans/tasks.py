@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import percent
 from forecourt.functions.times import due_parsed, due_seconds, hhmm, seconds_of
+from forecourt.operators.ids import with_target_ids
 from forecourt.operators.pairs import attach_scalars, replicated_pairs
 from forecourt.plans import calendar
 from forecourt.plans.intake import completions_table
@@ -204,7 +205,7 @@ def list_kpis(rows: DataFrame) -> DataFrame:
     )
 
 
-def _load(spark: SparkSession, data_dir: str, day: dt.date):
+def load_day(spark: SparkSession, data_dir: str, day: dt.date):
     t = StationTables(spark, data_dir)
     done = completions_on(t.completion_events, t.tasks, t.users, day)
     return t, done
@@ -243,7 +244,7 @@ def team_task_list(
     spark: SparkSession, data_dir: str, now: dt.datetime = calendar.NOW
 ) -> DataFrame:
     """Manager's list for the day: one row per task and completer."""
-    t, done = _load(spark, data_dir, now.date())
+    t, done = load_day(spark, data_dir, now.date())
     return team_list(t.tasks, t.users, done, now).drop("due_seconds")
 
 
@@ -257,11 +258,18 @@ LEFT JOIN ({_COMPLETIONS_OF_DAY_SQL}) c ON c.task_id = t.id
 
 
 def tasks_for_employees(
-    spark: SparkSession, data_dir: str, now: dt.datetime = calendar.NOW
+    spark: SparkSession, data_dir: str, now: dt.datetime = calendar.NOW,
+    user_id: int | None = None,
 ) -> DataFrame:
-    """Every active employee's personal task list for the day."""
-    t, done = _load(spark, data_dir, now.date())
-    return employee_lists(t.tasks, t.users, done, now)
+    """Every active employee's personal task list for the day.
+
+    ``user_id`` restricts the listing to one employee's own page.
+    """
+    t, done = load_day(spark, data_dir, now.date())
+    rows = employee_lists(t.tasks, t.users, done, now)
+    if user_id is not None:
+        rows = rows.where(F.col("user_id") == F.lit(int(user_id)))
+    return rows
 
 
 TASKS_FOR_EMPLOYEES_SQL = f"""
@@ -278,7 +286,7 @@ def task_kpis_by_employee(
     spark: SparkSession, data_dir: str, now: dt.datetime = calendar.NOW
 ) -> DataFrame:
     """Personal task figures of every active employee for the day."""
-    t, done = _load(spark, data_dir, now.date())
+    t, done = load_day(spark, data_dir, now.date())
     fig = employee_figures(t.tasks, t.users, done, now)
     return fig.select(
         "user_id", "total", "completed",
@@ -305,7 +313,7 @@ def employee_progress(
 ) -> DataFrame:
     """Per active employee: visible tasks, how many they completed, percent."""
     now = dt.datetime.combine(day, dt.time())
-    t, done = _load(spark, data_dir, day)
+    t, done = load_day(spark, data_dir, day)
     fig = employee_figures(t.tasks, t.users, done, now)
     names = t.users.select(F.col("id").alias("user_id"), "name")
     return fig.join(names, "user_id").select(
@@ -327,7 +335,7 @@ FROM (
 
 def team_kpis(spark: SparkSession, data_dir: str, now: dt.datetime = calendar.NOW) -> DataFrame:
     """Team figures over the day's team list, one row per completer."""
-    t, done = _load(spark, data_dir, now.date())
+    t, done = load_day(spark, data_dir, now.date())
     return list_kpis(team_list(t.tasks, t.users, done, now))
 
 
@@ -348,7 +356,7 @@ def overdue_count(
     spark: SparkSession, data_dir: str, now: dt.datetime = calendar.NOW
 ) -> DataFrame:
     """Open active tasks of the team list due strictly before ``now``."""
-    t, done = _load(spark, data_dir, now.date())
+    t, done = load_day(spark, data_dir, now.date())
     return overdue_rows(team_list(t.tasks, t.users, done, now))
 
 
@@ -432,7 +440,7 @@ def task_history(
 ) -> DataFrame:
     """Completion history of a day (default: the as-of day), optional employee."""
     day = date or calendar.AS_OF_DAY
-    t, done = _load(spark, data_dir, day)
+    t, done = load_day(spark, data_dir, day)
     rows = history_rows(done, t.tasks, t.users)
     if employee_id is not None and str(employee_id).strip() != "":
         rows = rows.where(F.col("user_id") == F.lit(int(employee_id)))
@@ -468,26 +476,6 @@ WHERE c.completion_date BETWEEN DATE '2025-06-01' AND DATE '2025-06-18'
 # task table changes
 
 
-def assign_new_ids(changes: DataFrame, table: DataFrame, target_col: str) -> DataFrame:
-    """Add ``_target_id``: the target id of an edit, a new id for a creation.
-
-    Creations (null ``target_col``) get dense ids after the table's current
-    largest id, in (changed_at, change_id) order. Only the scalar maximum is
-    read back; positions are numbered in a distributed way.
-    """
-    from forecourt.operators.sequence import sequence_within
-
-    top = table.agg(F.max("id").alias("m")).first()["m"] or 0
-    creates = sequence_within(
-        changes.where(F.col(target_col).isNull()), [], ["changed_at", "change_id"], "_new_pos"
-    )
-    creates = creates.withColumn("_target_id", F.lit(int(top)) + F.col("_new_pos")).drop("_new_pos")
-    edits = changes.where(F.col(target_col).isNotNull()).withColumn(
-        "_target_id", F.col(target_col)
-    )
-    return edits.unionByName(creates)
-
-
 def deactivate(tasks: DataFrame, ids: DataFrame) -> DataFrame:
     """Soft delete: tasks whose id is in ``ids`` (column ``id``) become inactive.
 
@@ -564,7 +552,7 @@ def apply_task_changes(
     staged = staged.withColumn("reason", reason)
     refused = staged.where(F.col("reason").isNotNull()).select("change_id", "task_id", "reason")
     ok = staged.where(F.col("reason").isNull())
-    ok = assign_new_ids(ok, tasks, "task_id")
+    ok = with_target_ids(ok, tasks, "task_id", "_target_id")
     rows = ok.select(
         F.col("_target_id").alias("id"),
         F.trim("title").alias("title"),

@@ -96,11 +96,19 @@ def personal_modules(
     )
 
 
-def modules_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each active user's active modules with personal status and quiz question."""
+def modules_by_user(
+    spark: SparkSession, data_dir: str, user_id: int | None = None
+) -> DataFrame:
+    """Each active user's active modules with personal status and quiz question.
+
+    ``user_id`` restricts the rows to one user's own training page.
+    """
     t = StationTables(spark, data_dir)
+    users = t.users
+    if user_id is not None:
+        users = users.where(F.col("id") == F.lit(int(user_id)))
     progress = training_progress(t.quiz_attempts, t.training_quizzes)
-    return personal_modules(t.users, t.training_modules, progress, t.training_quizzes)
+    return personal_modules(users, t.training_modules, progress, t.training_quizzes)
 
 
 MODULES_BY_USER_SQL = f"""
@@ -138,10 +146,28 @@ FROM training_modules m LEFT JOIN training_quizzes q ON q.module_id = m.id
 """
 
 
-def certificates_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Certificates with holder name and module title, ready for printing."""
+def certificates_enriched(
+    spark: SparkSession, data_dir: str, module_id: int | None = None,
+    user_id: int | None = None, viewer_id: int | None = None,
+) -> DataFrame:
+    """Certificates with holder name and module title, ready for printing.
+
+    Optional lookup of one certificate by module and holder; an employee
+    viewer only ever sees their own certificates, whatever holder is asked.
+    """
     t = StationTables(spark, data_dir)
     certs = training_certificates(t.quiz_attempts, t.training_quizzes)
+    if module_id is not None:
+        certs = certs.where(F.col("module_id") == F.lit(int(module_id)))
+    if user_id is not None:
+        certs = certs.where(F.col("user_id") == F.lit(int(user_id)))
+    if viewer_id is not None:
+        viewer = t.users.where(F.col("id") == F.lit(int(viewer_id))).select(
+            F.col("id").alias("_viewer"), F.col("role").alias("_viewer_role")
+        )
+        certs = attach_scalars(certs, viewer).where(
+            (F.col("_viewer_role") != ROLE_EMPLOYEE) | (F.col("user_id") == F.col("_viewer"))
+        ).drop("_viewer", "_viewer_role")
     u = t.users.select(F.col("id").alias("_u_id"), F.col("name").alias("user_name"))
     m = t.training_modules.select(F.col("id").alias("_m_id"), F.col("title").alias("module_title"))
     joined = certs.join(u, certs["user_id"] == u["_u_id"]).join(
@@ -316,13 +342,13 @@ def save_module_changes(
     """
     from forecourt.operators.fold import latest_per_key
     from forecourt.operators.sequence import sequence_within
-    from forecourt.plans.tasks import assign_new_ids
+    from forecourt.operators.ids import with_target_ids
 
     known = modules.select(F.col("id").alias("_known"))
     staged = changes.join(known, changes["module_id"] == known["_known"], "left").where(
         F.col("module_id").isNull() | F.col("_known").isNotNull()
     ).drop("_known")
-    staged = assign_new_ids(staged, modules, "module_id")
+    staged = with_target_ids(staged, modules, "module_id", "_target_id")
     last = latest_per_key(
         staged, ["_target_id"], ["changed_at", "change_id"],
         ["module_id", "title", "description", "content", "sort_order", "active", "question",

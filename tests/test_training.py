@@ -78,3 +78,26 @@ def test_save_modules_updates_every_quiz_of_the_module(spark):
     assert q[10]["question"] == "new q" and q[11]["question"] == "new q"
     assert q[11]["active"] == 0 and q[12]["question"] == "q3"
     assert q[13]["module_id"] == 3 and q[13]["question"] == "fuel q"
+
+
+def test_single_viewer_lookups(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from forecourt.sources.tables import StationTables
+
+    t = StationTables(spark, small_dir)
+    all_rows = TR.modules_by_user(spark, small_dir)
+    some_user = all_rows.select("user_id").first()["user_id"]
+    one = TR.modules_by_user(spark, small_dir, user_id=some_user)
+    assert one.count() == all_rows.where(F.col("user_id") == some_user).count()
+
+    certs = TR.certificates_enriched(spark, small_dir)
+    employees = {r["id"] for r in t.users.where("role = 'employe'").collect()}
+    supervisors = {r["id"] for r in t.users.where("role <> 'employe'").collect()}
+    holder = next(r for r in certs.collect() if r["user_id"] in employees)
+    other = next(iter(employees - {holder["user_id"]}))
+    asked = dict(module_id=holder["module_id"], user_id=holder["user_id"])
+    assert TR.certificates_enriched(spark, small_dir, **asked, viewer_id=holder["user_id"]).count() == 1
+    assert TR.certificates_enriched(spark, small_dir, **asked, viewer_id=other).count() == 0
+    boss = next(iter(supervisors))
+    assert TR.certificates_enriched(spark, small_dir, **asked, viewer_id=boss).count() == 1
