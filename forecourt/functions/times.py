@@ -64,3 +64,29 @@ def truncate_to_second(ts: Column | str) -> Column:
     """Drop the sub-second part of a wall-clock timestamp (stays NTZ)."""
     c = _col(ts)
     return F.to_timestamp_ntz(F.date_format(c, "yyyy-MM-dd HH:mm:ss"))
+
+
+def wall_clock(moment: dt.datetime) -> Column:
+    """A wall-clock literal (TIMESTAMP_NTZ), independent of any time zone.
+
+    Built from its text so that neither the Python process's zone nor the
+    session zone shifts it when it is compared with wall-clock columns.
+    """
+    return F.to_timestamp_ntz(F.lit(moment.isoformat(sep=" ")))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to ``end`` (wall-clock, no zone, no DST)."""
+    return F.timestamp_diff("SECOND", _col(start), _col(end))
+
+
+def as_utc_instant(ts: Column | str) -> Column:
+    """The instant whose UTC reading is this wall-clock time.
+
+    Event-time operators (watermarks, windows) need zone-aware timestamps;
+    reading the wall clock as UTC keeps hours whole and ordered in every
+    session zone.
+    """
+    return F.timestamp_seconds(
+        seconds_between(F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), _col(ts))
+    )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import week_start
 from forecourt.functions.labels import attendance_label
+from forecourt.functions.times import seconds_between, wall_clock
 from forecourt.operators.scope import scoped_rows, scoped_totals, split_viewers
 from forecourt.operators.sequence import sequence_within
 from forecourt.plans import calendar
@@ -31,7 +32,9 @@ from forecourt.vocabulary import ARRIVAL, DEPARTURE
 def taps_of_day(events: DataFrame, day: dt.date) -> DataFrame:
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
-    return events.where((F.col("moment") >= F.lit(start)) & (F.col("moment") < F.lit(end)))
+    return events.where(
+        (F.col("moment") >= wall_clock(start)) & (F.col("moment") < wall_clock(end))
+    )
 
 
 def day_rows(events: DataFrame, users: DataFrame, day: dt.date) -> DataFrame:
@@ -156,9 +159,7 @@ def pair_shifts(attendance: DataFrame) -> DataFrame:
         nxt, (arrivals["user_id"] == nxt["_u"]) & (arrivals["n"] == nxt["_prev_n"]), "left"
     )
     end_at = F.when(F.col("_next_type") == DEPARTURE, F.col("_next_at"))
-    seconds = F.unix_timestamp(end_at.cast("timestamp")) - F.unix_timestamp(
-        F.col("created_at").cast("timestamp")
-    )
+    seconds = seconds_between(F.col("created_at"), end_at)
     return joined.select(
         "user_id",
         F.col("event_id").alias("arrival_event_id"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import percent
-from forecourt.functions.times import due_parsed, due_seconds, hhmm, seconds_of
+from forecourt.functions.times import due_parsed, due_seconds, hhmm, seconds_of, wall_clock
 from forecourt.operators.ids import with_target_ids
 from forecourt.operators.pairs import attach_scalars, replicated_pairs
 from forecourt.plans import calendar
@@ -61,7 +61,7 @@ def completions_on(
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
     of_day = clicks.where(
-        (F.col("completed_at") >= F.lit(start)) & (F.col("completed_at") < F.lit(end))
+        (F.col("completed_at") >= wall_clock(start)) & (F.col("completed_at") < wall_clock(end))
     )
     return completions_table(of_day, tasks, users)
 
@@ -72,7 +72,7 @@ def completions_between(
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
     ranged = clicks.where(
-        (F.col("completed_at") >= F.lit(lo)) & (F.col("completed_at") < F.lit(hi))
+        (F.col("completed_at") >= wall_clock(lo)) & (F.col("completed_at") < wall_clock(hi))
     )
     return completions_table(ranged, tasks, users)
 

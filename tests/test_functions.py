@@ -65,3 +65,24 @@ def test_period_anchors(spark):
         (dt.date(2025, 6, 16), dt.date(2025, 6, 1)), (dt.date(2025, 6, 9), dt.date(2025, 6, 1))
     ]
     assert dates.monday_of(dt.date(2025, 6, 18)) == dt.date(2025, 6, 16)
+
+
+def test_wall_clock_rules_ignore_session_zone(spark):
+    from forecourt.functions.times import as_utc_instant, seconds_between, wall_clock
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        # The night the clocks move forward: wall-clock arithmetic is unaffected.
+        df = spark.createDataFrame(
+            [(dt.datetime(2025, 3, 30, 1, 30), dt.datetime(2025, 3, 30, 3, 30))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        row = df.select(
+            (F.col("a") == wall_clock(dt.datetime(2025, 3, 30, 1, 30))).alias("eq"),
+            seconds_between("a", "b").alias("s"),
+            F.hour(F.window(as_utc_instant("a"), "1 hour").start).alias("h"),
+        ).first()
+        assert row["eq"] and row["s"] == 7200
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
