@@ -90,3 +90,8 @@ def as_utc_instant(ts: Column | str) -> Column:
     return F.timestamp_seconds(
         seconds_between(F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), _col(ts))
     )
+
+
+def hour_start(ts: Column | str) -> Column:
+    """Wall-clock start of the hour (TIMESTAMP_NTZ), without any zone."""
+    return F.to_timestamp_ntz(F.date_format(_col(ts), "yyyy-MM-dd HH:00:00"))

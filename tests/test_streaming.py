@@ -84,7 +84,8 @@ def test_declaration_stream_equals_batch(spark, odd_dir, tmp_path):
         spark.read.schema(S._HOT_SCHEMA).parquet(paths["hot_hours_flushed"])
     )
     expected_hours = batch.where(F.col("status") == "ok").groupBy(
-        "product_id", F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour_start")
+        "product_id",
+        F.to_timestamp_ntz(F.date_format("created_at", "yyyy-MM-dd HH:00:00")).alias("hour_start"),
     ).agg(F.count(F.lit(1)).alias("declarations"), F.sum("value").alias("total_value"))
     _same(hours.select(*expected_hours.columns), expected_hours)
 
