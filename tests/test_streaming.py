@@ -39,9 +39,12 @@ def _stage(files, live: Path, upto: int, redeliver: bool = False):
         shutil.copy(files[0], live / f"again-{files[0].name}")
 
 
+def _row_key(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
 def _same(a, b):
-    key = lambda r: tuple((v is None, str(v)) for v in r)
-    assert sorted(rows_of_spark(a), key=key) == sorted(rows_of_spark(b), key=key)
+    assert sorted(rows_of_spark(a), key=_row_key) == sorted(rows_of_spark(b), key=_row_key)
 
 
 def _replay(tmp_path, data_dir, table, start):
