@@ -15,6 +15,9 @@ from forecourt.operators.pairs import attach_scalars, replicated_pairs
 from forecourt.plans.intake import (
     APPLY_QUIZ_ATTEMPTS_SQL,
     AWARD_CERTIFICATES_SQL,
+    GRADED_ATTEMPTS_SQL,
+    certificates_from_graded,
+    grade_attempts,
     module_quiz,
     training_certificates,
     training_progress,
@@ -395,3 +398,40 @@ def save_module_changes(
         *[c for c in quizzes.columns if c != "id"],
     )
     return modules_out, quizzes_kept.unionByName(new_quizzes)
+
+
+def quiz_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per module with a quiz: graded attempts, passing attempts, pass rate
+    and how many users hold its certificate, to spot quizzes people fail."""
+    t = StationTables(spark, data_dir)
+    graded = grade_attempts(t.quiz_attempts, t.training_quizzes).dropDuplicates(["attempt_id"])
+    per_module = graded.groupBy("module_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(F.col("passed"), 1)).alias("passed"),
+    )
+    certified = certificates_from_graded(graded).groupBy(
+        F.col("module_id").alias("_c_module")
+    ).agg(F.count(F.lit(1)).alias("certified_users"))
+    titles = t.training_modules.select(F.col("id").alias("_m_id"), "title")
+    out = per_module.join(titles, per_module["module_id"] == titles["_m_id"], "left").join(
+        certified, per_module["module_id"] == certified["_c_module"], "left"
+    )
+    return out.select(
+        "module_id", "title", "attempts", "passed",
+        (F.col("passed") / F.col("attempts")).alias("pass_rate"),
+        F.coalesce("certified_users", F.lit(0)).cast("bigint").alias("certified_users"),
+    )
+
+
+QUIZ_PASS_RATES_SQL = f"""
+WITH g AS (SELECT DISTINCT attempt_id, user_id, module_id, attempted_at, score, passed
+           FROM ({GRADED_ATTEMPTS_SQL}) x)
+SELECT g.module_id, m.title, CAST(count(*) AS BIGINT) AS attempts,
+       CAST(count(CASE WHEN g.passed THEN 1 END) AS BIGINT) AS passed,
+       count(CASE WHEN g.passed THEN 1 END) / count(*) AS pass_rate,
+       CAST(coalesce(any_value(c.n), 0) AS BIGINT) AS certified_users
+FROM g LEFT JOIN training_modules m ON m.id = g.module_id
+LEFT JOIN (SELECT module_id, count(*) AS n FROM ({AWARD_CERTIFICATES_SQL}) a GROUP BY module_id) c
+  ON c.module_id = g.module_id
+GROUP BY g.module_id, m.title
+"""

@@ -17,6 +17,7 @@ ORACLE_CASES = [
     (TR.training_completion_by_module, TR.TRAINING_COMPLETION_BY_MODULE_SQL),
     (TR.backfill_training_progress, TR.BACKFILL_TRAINING_PROGRESS_SQL),
     (TR.training_overview, TR.TRAINING_OVERVIEW_SQL),
+    (TR.quiz_pass_rates, TR.QUIZ_PASS_RATES_SQL),
 ]
 
 
