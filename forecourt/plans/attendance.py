@@ -186,3 +186,56 @@ SELECT user_id, event_id AS arrival_event_id, created_at AS start_at,
        CAST(floor(date_diff('second', created_at, CASE WHEN next_type = 'depart' THEN next_at END) / 60) AS BIGINT) AS minutes
 FROM a WHERE event_type = 'arrivee'
 """
+
+
+def tap_anomalies(attendance: DataFrame) -> DataFrame:
+    """Per employee and day: arrivals never closed by a departure and
+    departures with no open arrival before them (the employee's previous
+    tap is not an arrival, or there is none)."""
+    numbered = sequence_within(
+        attendance.select("user_id", "event_id", "event_type", "created_at", "attendance_date"),
+        ["user_id"], ["created_at", "event_id"], "n",
+    )
+    nxt = numbered.select(
+        F.col("user_id").alias("_u"), F.col("n").alias("_n"),
+        F.col("event_type").alias("_type"),
+    )
+    after = numbered.join(
+        nxt, (numbered["user_id"] == nxt["_u"]) & (numbered["n"] + 1 == nxt["_n"]), "left"
+    ).select(*numbered.columns, F.col("_type").alias("_next_type"))
+    with_prev = after.join(
+        nxt, (after["user_id"] == nxt["_u"]) & (after["n"] - 1 == nxt["_n"]), "left"
+    ).select(*after.columns, F.col("_type").alias("_prev_type"))
+    arrival = F.col("event_type") == ARRIVAL
+    departure = F.col("event_type") == DEPARTURE
+    open_arrival = arrival & ~F.coalesce(F.col("_next_type") == DEPARTURE, F.lit(False))
+    stray_departure = departure & ~F.coalesce(F.col("_prev_type") == ARRIVAL, F.lit(False))
+    return (
+        with_prev.groupBy("user_id", "attendance_date")
+        .agg(
+            F.count(F.when(open_arrival, 1)).alias("open_arrivals"),
+            F.count(F.when(stray_departure, 1)).alias("stray_departures"),
+        )
+        .where((F.col("open_arrivals") > 0) | (F.col("stray_departures") > 0))
+    )
+
+
+def attendance_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an employee left an arrival open or tapped a departure
+    without an open arrival, for the manager to correct the records."""
+    t = StationTables(spark, data_dir)
+    return tap_anomalies(attendance_records(t.clock_events, t.users))
+
+
+ATTENDANCE_ANOMALIES_SQL = f"""
+WITH a AS (
+  SELECT user_id, attendance_date, event_type,
+         lead(event_type) OVER w AS next_type, lag(event_type) OVER w AS prev_type
+  FROM ({ATTENDANCE_OK_SQL}) r
+  WINDOW w AS (PARTITION BY user_id ORDER BY created_at, event_id))
+SELECT user_id, attendance_date,
+       CAST(count(CASE WHEN event_type = 'arrivee' AND coalesce(next_type, '') <> 'depart' THEN 1 END) AS BIGINT) AS open_arrivals,
+       CAST(count(CASE WHEN event_type = 'depart' AND coalesce(prev_type, '') <> 'arrivee' THEN 1 END) AS BIGINT) AS stray_departures
+FROM a GROUP BY 1, 2
+HAVING open_arrivals > 0 OR stray_departures > 0
+"""

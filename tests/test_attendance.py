@@ -13,6 +13,7 @@ ORACLE_CASES = [
     (A.attendance_overview, A.ATTENDANCE_OVERVIEW_SQL),
     (A.attendance_by_period, A.ATTENDANCE_BY_PERIOD_SQL),
     (A.work_shifts, A.WORK_SHIFTS_SQL),
+    (A.attendance_anomalies, A.ATTENDANCE_ANOMALIES_SQL),
 ]
 
 
