@@ -43,12 +43,39 @@ def check_schema(df: DataFrame, declared: T.StructType, name: str) -> DataFrame:
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
+# Datasets whose file schema was already checked in this process, keyed by
+# path, modification time and size: a later read of the unchanged dataset
+# skips footer-based schema inference and reads with the declared schema.
+_VERIFIED: set[tuple[str, int, int]] = set()
+
+
+def _version(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    try:
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        status = fs.getFileStatus(jvm_path)
+        return (path, int(status.getModificationTime()), int(status.getLen()))
+    except Exception:
+        return None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one station table with its declared schema enforced."""
+    """Read one station table with its declared schema enforced.
+
+    The first read of a dataset checks the schema stored in its files; an
+    unchanged dataset is then read directly with the declared schema.
+    """
     if name not in SCHEMAS:
         raise KeyError(f"unknown station table {name!r}")
-    df = spark.read.parquet(table_path(data_dir, name))
-    return check_schema(df, SCHEMAS[name], name)
+    path = table_path(data_dir, name)
+    declared = SCHEMAS[name]
+    version = _version(spark, path)
+    if version is not None and version in _VERIFIED:
+        return spark.read.schema(declared).parquet(path)
+    df = check_schema(spark.read.parquet(path), declared, name)
+    if version is not None:
+        _VERIFIED.add(version)
+    return df
 
 
 class StationTables:

@@ -85,3 +85,20 @@ def test_purged_tables_written(spark, small_dir, tmp_path):
     for name, row in report.items():
         kept = spark.read.parquet(str(tmp_path / "purged" / name)).count()
         assert kept == row["rows_before"] - row["rows_removed"]
+
+
+def test_replaced_dataset_is_checked_again(spark, tmp_path):
+    import time
+
+    from forecourt.sources.schemas import SCHEMAS
+
+    path = str(tmp_path / "users.parquet")
+    good = spark.createDataFrame([], SCHEMAS["users"])
+    good.write.parquet(path)
+    assert S.read_table(spark, str(tmp_path), "users").columns == SCHEMAS["users"].names
+    assert S.read_table(spark, str(tmp_path), "users").count() == 0
+    time.sleep(1.1)
+    bad = spark.createDataFrame([("x",)], "id string")
+    bad.write.mode("overwrite").parquet(path)
+    with pytest.raises(S.SchemaMismatch):
+        S.read_table(spark, str(tmp_path), "users")
