@@ -82,3 +82,30 @@ def checklist_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every section, one row each, with section and position."""
     t = StationTables(spark, data_dir)
     return flat_items(sections(t.training_modules))
+
+
+CHECKLIST_SECTIONS_BASE_SQL = r"""
+SELECT row_number() OVER (ORDER BY sort_order, id) AS position,
+       concat_ws('-', nullif(regexp_replace(regexp_replace(lower(trim(title)),
+                 '[^\p{L}\p{N}]+', '-', 'g'), '^-+|-+$', '', 'g'), ''),
+                 CAST(id AS VARCHAR)) AS slug,
+       trim(title) AS title, description,
+       list_filter(list_transform(regexp_split_to_array(coalesce(content, ''), '\r?\n'),
+                                  lambda x: trim(x)), lambda x: x <> '') AS items
+FROM training_modules WHERE active = 1
+"""
+
+CHECKLIST_SECTIONS_SQL = f"""
+SELECT position, slug, title, description, CAST(len(items) AS INTEGER) AS item_count
+FROM ({CHECKLIST_SECTIONS_BASE_SQL}) s
+"""
+
+CHECKLIST_FLAT_SQL = f"""
+SELECT position AS section_position, slug, title, CAST(i AS INTEGER) AS item_position,
+       items[i] AS item
+FROM ({CHECKLIST_SECTIONS_BASE_SQL}) s, range(1, len(items) + 1) r(i)
+"""
+
+CHECKLIST_ITEMS_SQL = f"""
+SELECT slug, item_position, item FROM ({CHECKLIST_FLAT_SQL}) f WHERE section_position = 1
+"""
