@@ -344,13 +344,13 @@ def save_module_changes(
     largest module and quiz ids.
     """
     from forecourt.operators.fold import latest_per_key
-    from forecourt.operators.sequence import sequence_within
     from forecourt.operators.ids import with_target_ids
 
     known = modules.select(F.col("id").alias("_known"))
     staged = changes.join(known, changes["module_id"] == known["_known"], "left").where(
         F.col("module_id").isNull() | F.col("_known").isNotNull()
     ).drop("_known")
+    applicable = staged
     staged = with_target_ids(staged, modules, "module_id", "_target_id")
     last = latest_per_key(
         staged, ["_target_id"], ["changed_at", "change_id"],
@@ -387,16 +387,23 @@ def save_module_changes(
             )
         ]
     )
-    top_quiz = quizzes.agg(F.max("id").alias("m")).first()["m"] or 0
+    # New modules have dense ids after the largest module id of the table and
+    # the feed, one quiz each: the new quiz ids follow the largest quiz id in
+    # the same order. One scalar read gives both largest ids.
+    tops = (
+        modules.select(F.col("id").alias("_m"), F.lit(None).cast("bigint").alias("_q"))
+        .unionByName(applicable.select(F.col("module_id").alias("_m"), F.lit(None).cast("bigint").alias("_q")))
+        .unionByName(quizzes.select(F.lit(None).cast("bigint").alias("_m"), F.col("id").alias("_q")))
+        .agg(F.max("_m").alias("m"), F.max("_q").alias("q"))
+        .first()
+    )
+    top_module, top_quiz = int(tops["m"] or 0), int(tops["q"] or 0)
     new_quizzes = last.where(F.col("module_id").isNull()).select(
+        (F.lit(top_quiz) + F.col("_target_id") - F.lit(top_module)).alias("id"),
         F.col("_target_id").alias("module_id"), "question", "option_a", "option_b", "option_c",
         "correct_option", F.lit(1).cast("int").alias("active"),
         F.col("changed_at").alias("created_at"),
-    )
-    new_quizzes = sequence_within(new_quizzes, [], ["module_id"], "_pos").select(
-        (F.lit(int(top_quiz)) + F.col("_pos")).alias("id"),
-        *[c for c in quizzes.columns if c != "id"],
-    )
+    ).select(*quizzes.columns)
     return modules_out, quizzes_kept.unionByName(new_quizzes)
 
 
