@@ -80,3 +80,21 @@ def test_percent_truncates(spark):
 
     df = spark.createDataFrame([(29, 100), (0, 0), (2, 3), (1, 3)], "d int, t int")
     assert [r[0] for r in df.select(percent("d", "t")).collect()] == [29, 0, 66, 33]
+
+
+def test_alert_lines_wording(spark):
+    for n, first in ((0, "Aucune tâche en retard"), (3, "3 tâche(s) en retard")):
+        df = spark.createDataFrame([(n,)], "overdue bigint")
+        got = [(r["line"], r["text"]) for r in T.alert_lines(df).orderBy("line").collect()]
+        assert got == [(1, first), (2, "Suivi des pertes disponible")]
+
+
+def test_state_boundary_at_now(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame(
+        [(None, 50400.0), (None, 50399.5), (dt.datetime(2025, 6, 18, 9), 0.0), (None, 64800.0)],
+        "completed_at timestamp_ntz, due double",
+    )
+    got = [r[0] for r in df.select(T.task_state(F.col("completed_at"), F.col("due"), 50400)).collect()]
+    assert got == ["À faire", "En retard", "Complétée", "À faire"]
