@@ -89,3 +89,19 @@ def test_listing_orders_are_total(spark):
     )
     got = [(r["task_id"], r["completion_user_id"]) for r in O.order_tasks(rows).collect()]
     assert got == [(3, None), (2, 5), (2, 7), (1, None)]
+
+
+def test_export_file_round_trip(spark, odd_dir, tmp_path):
+    from forecourt.plans.losses import enrich_losses
+    from forecourt.sources.tables import StationTables
+
+    t = StationTables(spark, odd_dir)
+    keyed = R.export_rows_with_keys(enrich_losses(t.losses, t.products, t.users))
+    path = R.write_losses_csv(keyed, str(tmp_path / "export"))
+    rows = R.export_losses_csv(spark, odd_dir)
+    with open(path.replace("file:", ""), encoding="utf-8-sig", newline="") as handle:
+        parsed = list(csv.reader(handle, delimiter=";"))
+    assert parsed[0] == ["Date", "Produit", "Catégorie", "Quantité", "Motif", "Valeur",
+                         "Déclaré par", "Commentaire"]
+    expected = [["" if v is None else v for v in r] for r in rows.collect()]
+    assert parsed[1:] == expected
