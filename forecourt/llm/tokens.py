@@ -9,12 +9,15 @@ with white space beyond the six ASCII characters are encoded whole.
 from __future__ import annotations
 
 import re
+import struct
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 SEGMENT = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+#: A word that is one pre-token of letters and at most one of signs.
+_PLAIN_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*$%&#|]*)")
 _OTHER_SPACE = re.compile("[\x85\xa0  -     　]")
 
 
@@ -38,6 +41,13 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.limit = limit
         self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
+        # How the vocabulary writes the bytes of accented letters, and a blank before a word.
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.bytes = {b: split(chr(0xC0 | b & 0x3F))[0][0][1] for b in range(0x80, 0xC0)} | {0xC3: split("é")[0][0][0]}
+        self.blank = split(" a")[0][0][:-1]
 
     @classmethod
     def shared(cls, model: Broadcast) -> "Encoder":
@@ -48,14 +58,37 @@ class Encoder:
         return cls._by_model[key]
 
     def learn(self, segments: list[str]) -> None:
-        """Encode the segments that are not known yet."""
-        new = list({s for s in segments if s not in self.known})
-        if len(self.known) + len(new) > self.limit:
+        """Encode the segments that are not known yet.
+
+        Ordinary words go straight to the tokenizer's model, which spares most
+        of the time that a call for a text takes.
+        """
+        if len(self.known) + 2 * len(segments) > self.limit:
             self.known.clear()
-            new = list(set(segments))
-        for segment, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        others = []
+        for segment in {s for s in segments if s not in self.known}:
+            word = _PLAIN_WORD.fullmatch(segment)
+            if word:
+                self.known[segment] = self._letters(word[1], word[2]) + (self._whole(word[3]) if word[3] else b"")
+            else:
+                others.append(segment)
+        for segment, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[segment] = _packed(found.ids)
 
+    def _letters(self, blank: str, word: str) -> bytes:
+        if (ids := self.known.get(blank + word)) is None:
+            plain = word.lower() if self.lowers else word
+            if not plain.isascii():
+                plain = plain.encode().decode("latin-1").translate(self.bytes)
+            found = self.model.tokenize((self.blank if blank else "") + plain)
+            ids = self.known[blank + word] = _packed([t.id for t in found])
+        return ids
+
+    def _whole(self, text: str) -> bytes:
+        if text not in self.known:
+            self.known[text] = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return self.known[text]
+
     def segments(self, text: str) -> list[str]:
         """Parts of a text whose ids do not depend on each other."""
         if not text.isascii() and _OTHER_SPACE.search(text):
@@ -79,4 +112,4 @@ class Encoder:
 
 
 def _packed(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
