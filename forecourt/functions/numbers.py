@@ -64,6 +64,24 @@ def parse_decimal(text: Column | str, dtype: DecimalType = QUANTITY_EXACT) -> Co
     return ascii_digits(text).try_cast(dtype)
 
 
+def is_positive_number(text: Column | str) -> Column:
+    """True when a normalised number text is above zero, however large or small."""
+    digits = ascii_digits(text)
+    return ~digits.startswith("-") & digits.rlike(r"^[+]?[0-9.]*[1-9]")
+
+
+def declared_value(text: Column | str, unit_price: Column) -> Column:
+    """Value of a typed positive quantity; null when the amount does not fit MONEY.
+
+    Quantities with more digits than QUANTITY_EXACT holds are taken with 20
+    decimals. Any quantity of a free product is worth 0.
+    """
+    exact, wide = parse_decimal(text), parse_decimal(text, DecimalType(38, 20))
+    long = F.round(wide * exact_decimal(unit_price), 2).try_cast(MONEY)
+    value = F.when(exact == wide, value_of(exact, unit_price)).otherwise(long)
+    return F.when(unit_price == 0, F.lit(0).cast(MONEY)).otherwise(value)
+
+
 def money(value: Column | str) -> Column:
     """Amount as DECIMAL(14,2), half-up on its shortest decimal text."""
     return _col(value).try_cast(MONEY)

@@ -52,18 +52,24 @@ def seconds_of(moment: dt.datetime | dt.time) -> int:
 
 
 def hhmm(ts: Column | str) -> Column:
-    """'HH:mm' text of a timestamp."""
-    return F.date_format(_col(ts), "HH:mm")
+    """'HH:mm' text of a timestamp, cut from its own text: date patterns would
+    read a wall-clock time in the session's zone, where it may not exist."""
+    return F.substring(_col(ts).cast("string"), 12, 5)
 
 
 def hhmmss(ts: Column | str) -> Column:
-    return F.date_format(_col(ts), "HH:mm:ss")
+    """'HH:mm:ss' text of a timestamp."""
+    return F.substring(_col(ts).cast("string"), 12, 8)
+
+
+def iso_date_text(ts: Column | str) -> Column:
+    """'yyyy-MM-dd' text of a timestamp."""
+    return F.substring(_col(ts).cast("string"), 1, 10)
 
 
 def truncate_to_second(ts: Column | str) -> Column:
     """Drop the sub-second part of a wall-clock timestamp (stays NTZ)."""
-    c = _col(ts)
-    return F.to_timestamp_ntz(F.date_format(c, "yyyy-MM-dd HH:mm:ss"))
+    return F.to_timestamp_ntz(F.substring(_col(ts).cast("string"), 1, 19))
 
 
 def wall_clock(moment: dt.datetime) -> Column:
@@ -94,4 +100,4 @@ def as_utc_instant(ts: Column | str) -> Column:
 
 def hour_start(ts: Column | str) -> Column:
     """Wall-clock start of the hour (TIMESTAMP_NTZ), without any zone."""
-    return F.to_timestamp_ntz(F.date_format(_col(ts), "yyyy-MM-dd HH:00:00"))
+    return F.to_timestamp_ntz(F.concat(F.substring(_col(ts).cast("string"), 1, 13), F.lit(":00:00")))

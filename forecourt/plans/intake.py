@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import (
     UNICODE_DIGITS,
     ASCII_DIGITS,
+    declared_value,
     is_decimal_number,
+    is_positive_number,
     normalized_number_text,
-    parse_decimal,
-    value_of,
 )
-from forecourt.functions.times import hhmmss, truncate_to_second
+from forecourt.functions.times import hhmmss, iso_date_text, truncate_to_second
 from forecourt.operators.fold import drop_copies, first_per_key, latest_per_key
 from forecourt.sources.tables import StationTables
 from forecourt.vocabulary import (
@@ -55,8 +55,8 @@ def validate_declarations(declarations: DataFrame, products: DataFrame) -> DataF
     Checks, first failure wins: no product -> 'unknown_product'; quantity
     not a finite decimal number (comma or dot) -> 'bad_quantity'; product
     unknown or inactive -> 'unknown_product'; quantity <= 0 ->
-    'non_positive_quantity'. Accepted rows are valued exactly at the current
-    price. Keeps ``declared_at`` for day-level monitoring.
+    'non_positive_quantity'; amount beyond the value column ->
+    'value_too_large'. Accepted rows are valued exactly at the current price. Keeps ``declared_at`` for day-level monitoring.
     """
     decl = drop_copies(declarations, "decl_id")
     offered = products.where(F.col("active") == 1).select(
@@ -64,21 +64,20 @@ def validate_declarations(declarations: DataFrame, products: DataFrame) -> DataF
     )
     joined = decl.join(offered, decl["product_id"] == offered["_p_id"], "left")
     qty_text = normalized_number_text("quantity_text")
-    qty = parse_decimal(qty_text)
-    readable = is_decimal_number(qty_text) & qty.isNotNull()
     status = (
         F.when(F.col("product_id").isNull(), "unknown_product")
-        .when(~readable, "bad_quantity")
+        .when(~is_decimal_number(qty_text), "bad_quantity")
         .when(F.col("_p_id").isNull(), "unknown_product")
-        .when(qty <= 0, "non_positive_quantity")
+        .when(~is_positive_number(qty_text), "non_positive_quantity")
+        .when(F.col("_value").isNull(), "value_too_large")
         .otherwise("ok")
     )
     date_text = F.trim("loss_date_text")
     ok = F.col("status") == "ok"
     motive = F.trim("motive")
     return (
-        joined.withColumn("status", status)
-        .withColumn("_qty", qty)
+        joined.withColumn("_value", declared_value(qty_text, F.col("_price")))
+        .withColumn("status", status)
         .select(
             "decl_id",
             "status",
@@ -89,10 +88,10 @@ def validate_declarations(declarations: DataFrame, products: DataFrame) -> DataF
             F.when(ok, F.coalesce(motive, F.lit(DEFAULT_MOTIVE))).otherwise(motive).alias("motive"),
             F.when(
                 ok,
-                F.when(date_text == "", F.date_format("declared_at", "yyyy-MM-dd"))
+                F.when(date_text == "", iso_date_text("declared_at"))
                 .otherwise(date_text),
             ).alias("loss_date"),
-            F.when(ok, value_of(F.col("_qty"), F.col("_price"))).alias("value"),
+            F.when(ok, F.col("_value")).alias("value"),
             F.trim("comment").alias("comment"),
             F.col("declared_at").alias("created_at"),
             "declared_at",
@@ -115,8 +114,7 @@ WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY decl_id) AS
                           FROM loss_declarations) WHERE rn = 1),
 j AS (
   SELECT d.*, p.id AS pid, p.unit_price,
-         coalesce(regexp_matches({_QN}, '^[+-]?(?:\\p{{Nd}}+\\.?\\p{{Nd}}*|\\.\\p{{Nd}}+)(?:[eE][+-]?\\p{{Nd}}+)?$'), false)
-           AND TRY_CAST({_QA} AS DECIMAL(22,8)) IS NOT NULL AS readable,
+         coalesce(regexp_matches({_QN}, '^[+-]?(?:\\p{{Nd}}+\\.?\\p{{Nd}}*|\\.\\p{{Nd}}+)(?:[eE][+-]?\\p{{Nd}}+)?$'), false) AS readable,
          TRY_CAST({_QA} AS DECIMAL(22,8)) AS qd
   FROM d LEFT JOIN products p ON p.id = d.product_id AND p.active = 1),
 s AS (

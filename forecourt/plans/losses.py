@@ -338,7 +338,8 @@ FROM users v WHERE v.active = 1
 def latest_loss_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most recent loss of each declaring user (latest created_at, then id)."""
     t = StationTables(spark, data_dir)
-    return latest_per_key(t.losses, ["user_id"], ["created_at", "id"], ["product_id", "value"])
+    latest = latest_per_key(t.losses, ["user_id"], ["created_at", "id"], ["product_id", "value"])
+    return latest.select("user_id", "id", "created_at", "product_id", "value")
 
 
 LATEST_LOSS_PER_USER_SQL = """

@@ -575,10 +575,13 @@ def apply_task_changes(
         current.unionByName(rows), ["id"], ["changed_at", "change_id"],
         [c for c in tasks.columns if c != "id"],
     )
-    kept_created = F.coalesce(F.col("_orig_created"), F.col("created_at"))
-    originals = tasks.select(F.col("id").alias("_orig_id"), F.col("created_at").alias("_orig_created"))
+    # An edit changes neither who created a task and when, nor whether it is active.
+    fixed = ("created_by", "created_at", "active")
+    originals = tasks.select(F.col("id").alias("_orig_id"), *(F.col(c).alias(f"_orig_{c}") for c in fixed))
+    known = F.col("_orig_id").isNotNull()
     snapshot = merged.join(originals, merged["id"] == originals["_orig_id"], "left").select(
-        *[kept_created.alias(c) if c == "created_at" else F.col(c) for c in tasks.columns]
+        *[F.when(known, F.col(f"_orig_{c}")).otherwise(F.col(c)).alias(c) if c in fixed else F.col(c)
+          for c in tasks.columns]
     )
     return snapshot, refused
 
