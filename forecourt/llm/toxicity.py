@@ -94,8 +94,10 @@ def fit_chain(
     """
     labelled = labels.select("doc_id", *(F.col(c).cast("int") for c in categories)).dropna()
     chosen = labelled.distinct().orderBy(F.xxhash64("doc_id"), *categories).limit(most_rows)
-    rows = stored(
-        docs.select("doc_id", _words("text").alias("words")).join(chosen, "doc_id")
+    # At most ``most_rows`` labels are sent out, so that no text is shuffled.
+    rows = (
+        docs.select("doc_id", "text").join(F.broadcast(stored(chosen)), "doc_id")
+        .select("doc_id", _words("text").alias("words"), *categories)
         .withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(_FOLDS)))
     )
     vocabulary = _telling_words(rows, categories, most_words)
