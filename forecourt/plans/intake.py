@@ -291,11 +291,6 @@ WHERE rn = 1
 # --------------------------------------------------------------------------
 # quiz attempts, progress and certificates
 
-PROGRESS_COLUMNS = (
-    "user_id", "module_id", "status", "progress_percent", "score", "validated_at",
-    "updated_at",
-)
-
 
 def module_quiz(quizzes: DataFrame) -> DataFrame:
     """Each module's quiz: its active quiz with the lowest id."""
@@ -372,19 +367,18 @@ def award_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_certificates(t.quiz_attempts, t.training_quizzes)
 
 
-def merge_progress(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert progress rows: per (user, module) the latest update wins."""
-    both = current.select(*PROGRESS_COLUMNS).unionByName(incoming.select(*PROGRESS_COLUMNS))
-    return latest_per_key(
-        both, ["user_id", "module_id"], ["updated_at", "score", "status"],
-        ["progress_percent", "validated_at"],
-    ).select(*PROGRESS_COLUMNS)
+ATTEMPT_COLUMNS = ("user_id", "module_id", "attempted_at", "attempt_id", "score", "passed")
 
 
-def merge_certificates(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    cols = ("user_id", "module_id", "score", "validated_at")
-    both = current.select(*cols).unionByName(incoming.select(*cols))
-    return latest_per_key(both, ["user_id", "module_id"], ["validated_at", "score"]).select(*cols)
+def last_attempts(graded: DataFrame) -> DataFrame:
+    """The last graded attempt per (user, module), ties broken by the larger id.
+
+    Kept for all and for the passing attempts, these rows are all that later
+    attempts have to be merged with.
+    """
+    return latest_per_key(
+        graded, ["user_id", "module_id"], ["attempted_at", "attempt_id"], ["score", "passed"]
+    ).select(*ATTEMPT_COLUMNS)
 
 
 GRADED_ATTEMPTS_SQL = """
@@ -454,18 +448,37 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> None:
+#: Partition column of append targets that know their rows' event time.
+EVENT_DAY = "event_day"
+
+
+def append_new(
+    spark: SparkSession, rows: DataFrame, path: str, key: str, moment: str | None = None
+) -> None:
     """Append ``rows`` whose ``key`` is not yet in the Parquet table at ``path``.
 
-    One job: the anti-join reads the target's files as listed when the job
-    is planned and the new files are committed at the end, so a rerun over
-    the same input, or a re-delivered batch, appends nothing twice.
+    The anti-join reads the target's files as listed when the job is planned
+    and the new files are committed at the end, so a rerun over the same
+    input, or a re-delivered batch, appends nothing twice.
+
+    ``moment`` names the rows' event time, which copies of a row share. The
+    table is then partitioned by its day and only the days of ``rows`` are read.
     """
     fresh = rows.dropDuplicates([key])
+    if moment:
+        day = F.coalesce(F.to_date(moment).cast("string"), F.lit("unknown"))
+        fresh = fresh.withColumn(EVENT_DAY, day)
     if _exists(spark, path):
-        existing = spark.read.parquet(path).select(F.col(key).alias("_seen"))
+        existing = spark.read.schema(fresh.schema).parquet(path)
+        if moment:
+            days = [r[0] for r in fresh.select(EVENT_DAY).distinct().collect()]
+            existing = existing.where(F.col(EVENT_DAY).isin(days))
+        existing = existing.select(F.col(key).alias("_seen"))
         fresh = fresh.join(existing, fresh[key] == existing["_seen"], "left_anti")
-    fresh.write.mode("append").parquet(path)
+    if moment:
+        fresh.hint("rebalance", EVENT_DAY).write.mode("append").partitionBy(EVENT_DAY).parquet(path)
+    else:
+        fresh.write.mode("append").parquet(path)
 
 
 def run_loss_intake(
@@ -522,3 +535,20 @@ def run_completion_merge(
     merged.write.mode("errorifexists").parquet(snapshot_path)
     return spark.read.parquet(snapshot_path).count()
 
+
+def run_quiz_merge(
+    spark: SparkSession, data_dir: str, attempts_path: str, snapshot_path: str
+) -> None:
+    """Merge graded quiz attempts into the attempts kept so far.
+
+    ``attempts_path`` is an earlier snapshot, or does not exist yet. The new
+    one holds ``last`` and ``passed``, the last and the last passing attempt
+    per (user, module): ``progress_from_graded`` and ``certificates_from_graded``
+    turn them into the progress and certificates tables.
+    """
+    t = StationTables(spark, data_dir)
+    graded = grade_attempts(t.quiz_attempts, t.training_quizzes).select(*ATTEMPT_COLUMNS)
+    for name, rows in (("last", graded), ("passed", graded.where(F.col("passed")))):
+        if _exists(spark, f"{attempts_path}/{name}"):
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(f"{attempts_path}/{name}"))
+        last_attempts(rows).write.mode("errorifexists").parquet(f"{snapshot_path}/{name}")

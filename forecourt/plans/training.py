@@ -8,10 +8,14 @@ catalogue), left-joined to progress on (user, module).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.fold import latest_per_key
+from forecourt.operators.ids import with_target_ids
+from forecourt.operators.ordered_changes import OK, apply_in_order
 from forecourt.operators.pairs import attach_scalars, replicated_pairs
+from forecourt.operators.sequence import sequence_within
 from forecourt.plans.intake import (
     APPLY_QUIZ_ATTEMPTS_SQL,
     AWARD_CERTIFICATES_SQL,
@@ -19,6 +23,7 @@ from forecourt.plans.intake import (
     certificates_from_graded,
     grade_attempts,
     module_quiz,
+    progress_from_graded,
     training_certificates,
     training_progress,
 )
@@ -190,9 +195,8 @@ JOIN training_modules m ON m.id = c.module_id
 """
 
 
-def report_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def printed_matrix(rows: DataFrame) -> DataFrame:
     """Training matrix rows with percent and score formatted for print."""
-    rows = training_matrix(spark, data_dir)
     return rows.select(
         "user_id", "module_id", "user_name", "title", "status",
         F.concat(F.col("progress_percent").cast("string"), F.lit("%")).alias("percent_text"),
@@ -200,6 +204,11 @@ def report_training(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def report_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training section of the period report."""
+    return printed_matrix(training_matrix(spark, data_dir))
+
+
 REPORT_TRAINING_SQL = f"""
 SELECT user_id, module_id, user_name, title, status,
        CAST(progress_percent AS VARCHAR) || '%' AS percent_text,
@@ -209,25 +218,39 @@ FROM ({TRAINING_MATRIX_SQL}) x
 
 
 def training_completion_by_module(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per active module: employees done, under way, not started, certified."""
+    """Per active module: employees done, under way, not started, certified.
+
+    Only employees with progress are counted per module; the others have not
+    started, so no employee x module pairs are formed.
+    """
     t = StationTables(spark, data_dir)
-    progress = training_progress(t.quiz_attempts, t.training_quizzes)
-    certs = training_certificates(t.quiz_attempts, t.training_quizzes).select(
-        F.col("user_id").alias("_c_user"), F.col("module_id").alias("_c_module")
-    )
-    rows = matrix(t.users, t.training_modules, progress)
-    rows = rows.join(
-        certs, (rows["user_id"] == certs["_c_user"]) & (rows["module_id"] == certs["_c_module"]),
-        "left",
+    graded = grade_attempts(t.quiz_attempts, t.training_quizzes)
+    staff = t.users.where((F.col("role") == ROLE_EMPLOYEE) & (F.col("active") == 1)).select(
+        F.col("id").alias("_s_id")
     )
+
+    def per_module(rows: DataFrame, *figures: Column) -> DataFrame:
+        return rows.join(staff, rows["user_id"] == staff["_s_id"]).groupBy("module_id").agg(*figures)
+
     status = F.col("status")
-    return rows.groupBy("module_id").agg(
-        F.count(F.lit(1)).alias("employees"),
+    progress = per_module(
+        progress_from_graded(graded),
         F.count(F.when(status == TRAINING_DONE, 1)).alias("done"),
         F.count(F.when(status == TRAINING_IN_PROGRESS, 1)).alias("under_way"),
-        F.count(F.when(status == TRAINING_NOT_STARTED, 1)).alias("not_started"),
-        F.count("_c_user").alias("certified"),
     )
+    certified = per_module(certificates_from_graded(graded), F.count(F.lit(1)).alias("certified"))
+    # Repeated rows of a module count as often as they are listed.
+    modules = t.training_modules.where(F.col("active") == 1).groupBy(
+        F.col("id").alias("module_id")
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    modules = attach_scalars(modules, staff.agg(F.count(F.lit(1)).alias("employees")))
+    out = (
+        modules.where("employees > 0").join(progress, "module_id", "left")
+        .join(certified, "module_id", "left").na.fill(0, ["done", "under_way", "certified"])
+        .withColumn("not_started", F.col("employees") - F.col("done") - F.col("under_way"))
+    )
+    figures = ("employees", "done", "under_way", "not_started", "certified")
+    return out.select("module_id", *[(F.col(c) * F.col("_rows")).alias(c) for c in figures])
 
 
 TRAINING_COMPLETION_BY_MODULE_SQL = f"""
@@ -331,6 +354,10 @@ FROM users v WHERE v.active = 1
 """
 
 
+MODULE_VALUES = ("title", "description", "content", "sort_order", "active")
+QUIZ_VALUES = ("question", "option_a", "option_b", "option_c", "correct_option", "active")
+
+
 def save_module_changes(
     modules: DataFrame, quizzes: DataFrame, changes: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -338,73 +365,61 @@ def save_module_changes(
 
     ``changes`` has change_id, module_id (null = new module), title,
     description, content, sort_order, active, question, option_a..c,
-    correct_option, changed_at. The last change per module wins. A module
-    edit rewrites the question, options and answer of *all* quizzes of that
-    module; a new module gets one new quiz. New ids follow the current
-    largest module and quiz ids.
+    correct_option, changed_at. A change of an unknown module has no effect,
+    nor has one whose title is another module's at that moment; of the others
+    the last one per module wins. It rewrites *all* quizzes of the module, which
+    are active when the module is; a module without a quiz gets one. New ids
+    follow the largest module and quiz ids.
     """
-    from forecourt.operators.fold import latest_per_key
-    from forecourt.operators.ids import with_target_ids
-
-    known = modules.select(F.col("id").alias("_known"))
-    staged = changes.join(known, changes["module_id"] == known["_known"], "left").where(
-        F.col("module_id").isNull() | F.col("_known").isNotNull()
-    ).drop("_known")
-    applicable = staged
-    staged = with_target_ids(staged, modules, "module_id", "_target_id")
+    values = tuple(dict.fromkeys(MODULE_VALUES + QUIZ_VALUES))
+    known = modules.select(F.col("id").alias("_k_id")).distinct()
+    applicable = changes.join(known, changes["module_id"] == known["_k_id"], "left").where(
+        F.col("module_id").isNull() | F.col("_k_id").isNotNull()
+    ).drop("_k_id")
+    staged = with_target_ids(applicable, modules, "module_id").select(
+        "change_id", "changed_at", "_target", F.col("module_id").isNotNull().alias("_known"),
+        *[F.col(c).alias(f"_new_{c}") for c in values],
+    )
+    decided = apply_in_order(
+        modules, staged, "title", ["title"], F.lit(None).cast("string"), "title_clash"
+    )
     last = latest_per_key(
-        staged, ["_target_id"], ["changed_at", "change_id"],
-        ["module_id", "title", "description", "content", "sort_order", "active", "question",
-         "option_a", "option_b", "option_c", "correct_option"],
-    )
-    mod_rows = last.select(
-        F.col("_target_id").alias("id"), "title", "description", "content",
-        F.col("sort_order").cast("int"), F.col("active").cast("int"),
-        F.col("changed_at").alias("created_at"),
-    )
-    kept = modules.join(mod_rows.select(F.col("id").alias("_chg")), modules["id"] == F.col("_chg"), "left_anti")
-    orig_created = modules.select(F.col("id").alias("_o"), F.col("created_at").alias("_oc"))
-    updated = mod_rows.join(orig_created, mod_rows["id"] == orig_created["_o"], "left").select(
-        *[F.coalesce("_oc", "created_at").alias(c) if c == "created_at" else F.col(c)
-          for c in modules.columns]
-    )
-    modules_out = kept.unionByName(updated)
-
-    edits = last.where(F.col("module_id").isNotNull()).select(
-        F.col("_target_id").alias("_e_module"), F.col("question").alias("_q"),
-        F.col("option_a").alias("_a"), F.col("option_b").alias("_b"),
-        F.col("option_c").alias("_c"), F.col("correct_option").alias("_ok"),
-    )
-    q = quizzes.join(edits, quizzes["module_id"] == edits["_e_module"], "left")
-    edited = F.col("_e_module").isNotNull()
-    quizzes_kept = q.select(
-        *[
-            F.when(edited, F.col(src)).otherwise(F.col(c)).alias(c) if src else F.col(c)
-            for c, src in (
-                (c, {"question": "_q", "option_a": "_a", "option_b": "_b", "option_c": "_c",
-                     "correct_option": "_ok"}.get(c))
-                for c in quizzes.columns
-            )
+        decided.where(F.col("status") == OK), ["_target"], ["changed_at", "change_id"],
+        [f"_new_{c}" for c in values],
+    ).withColumnRenamed("changed_at", "_at").drop("change_id")
+
+    def changed(rows: DataFrame, key: str, names: tuple[str, ...]) -> list[Column]:
+        kinds = dict(rows.dtypes)
+        return [
+            F.when(F.col("_target").isNotNull(), F.col(f"_new_{c}").cast(kinds[c])).otherwise(F.col(c)).alias(c)
+            if c in names
+            else F.coalesce(c, {key: "_target", "created_at": "_at"}[c]).alias(c)
+            if c in (key, "created_at")
+            else F.col(c)
+            for c in rows.columns
         ]
+
+    saved_modules = modules.join(last, modules["id"] == last["_target"], "full").select(
+        *changed(modules, "id", MODULE_VALUES)
     )
-    # New modules have dense ids after the largest module id of the table and
-    # the feed, one quiz each: the new quiz ids follow the largest quiz id in
-    # the same order. One scalar read gives both largest ids.
-    tops = (
-        modules.select(F.col("id").alias("_m"), F.lit(None).cast("bigint").alias("_q"))
-        .unionByName(applicable.select(F.col("module_id").alias("_m"), F.lit(None).cast("bigint").alias("_q")))
-        .unionByName(quizzes.select(F.lit(None).cast("bigint").alias("_m"), F.col("id").alias("_q")))
-        .agg(F.max("_m").alias("m"), F.max("_q").alias("q"))
-        .first()
-    )
-    top_module, top_quiz = int(tops["m"] or 0), int(tops["q"] or 0)
-    new_quizzes = last.where(F.col("module_id").isNull()).select(
-        (F.lit(top_quiz) + F.col("_target_id") - F.lit(top_module)).alias("id"),
-        F.col("_target_id").alias("module_id"), "question", "option_a", "option_b", "option_c",
-        "correct_option", F.lit(1).cast("int").alias("active"),
-        F.col("changed_at").alias("created_at"),
-    ).select(*quizzes.columns)
-    return modules_out, quizzes_kept.unionByName(new_quizzes)
+    top = int(quizzes.agg(F.max("id")).first()[0] or 0)
+    without = last.join(quizzes, last["_target"] == quizzes["module_id"], "left_anti").select("_target")
+    new_ids = sequence_within(without, [], ["_target"], "_number").select(
+        (F.col("_number") + top).alias("id"), F.col("_target").alias("module_id")
+    )
+    blank = [F.lit(None).cast(kind).alias(c) for c, kind in quizzes.dtypes if c not in ("id", "module_id")]
+    all_quizzes = quizzes.unionByName(new_ids.select("id", "module_id", *blank))
+    saved_quizzes = all_quizzes.join(last, all_quizzes["module_id"] == last["_target"], "left").select(
+        *changed(quizzes, "module_id", QUIZ_VALUES)
+    )
+    return saved_modules, saved_quizzes
+
+
+def add_starting_progress(spark: SparkSession, data_dir: str, progress_path: str) -> None:
+    """Append a starting row to the progress table where a pair has none yet."""
+    t = StationTables(spark, data_dir)
+    progress = spark.read.parquet(progress_path)
+    starting_rows(t.users, t.training_modules, progress).write.mode("append").parquet(progress_path)
 
 
 def quiz_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def check_schema(df: DataFrame, declared: T.StructType, name: str) -> DataFrame:
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
-# Datasets whose file schema was already checked in this process, keyed by
+# Single-file datasets whose schema was already checked in this process, keyed by
 # path, modification time and size: a later read of the unchanged dataset
 # skips footer-based schema inference and reads with the declared schema.
 _VERIFIED: set[tuple[str, int, int]] = set()
@@ -54,6 +54,8 @@ def _version(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
         jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
         fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
         status = fs.getFileStatus(jvm_path)
+        if status.isDirectory():
+            return None
         return (path, int(status.getModificationTime()), int(status.getLen()))
     except Exception:
         return None
@@ -62,8 +64,8 @@ def _version(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one station table with its declared schema enforced.
 
-    The first read of a dataset checks the schema stored in its files; an
-    unchanged dataset is then read directly with the declared schema.
+    The first read of a file checks the schema stored in it; an unchanged file
+    is then read directly with the declared schema. Folders are always checked.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown station table {name!r}")

@@ -154,3 +154,26 @@ def test_replay_jobs_match_reference_sql(spark, small_dir, job, sql):
     from tests.conftest import assert_same_rows
 
     assert_same_rows(job(spark, small_dir), small_dir, sql)
+
+
+def test_streams_read_feeds_saved_as_folders(spark, small_dir, tmp_path):
+    for table in ("loss_declarations", "products"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(
+            str(tmp_path / f"{table}.parquet")
+        )
+    log = S.stream_loss_declarations(spark, str(tmp_path))
+    _same(log, I.ingest_loss_declarations(spark, small_dir).select(*log.columns))
+
+
+def test_appending_reads_only_the_days_of_the_new_rows(spark, tmp_path):
+    path = str(tmp_path / "target")
+
+    def rows(*days):
+        return spark.sql(" union all ".join(f"select {d}L id, timestamp_ntz'2025-01-0{d} 10:00:00' at" for d in days))
+
+    I.append_new(spark, rows(1, 2), path, "id", "at")
+    # A file that cannot be read stands on another day than the new rows.
+    (tmp_path / "target" / "event_day=2025-01-01" / "part-x.parquet").write_bytes(b"no parquet")
+    I.append_new(spark, rows(2, 3), path, "id", "at")
+    later = spark.read.schema("id bigint").parquet(f"{path}/event_day=2025-01-02", f"{path}/event_day=2025-01-03")
+    assert sorted(r["id"] for r in later.collect()) == [2, 3]

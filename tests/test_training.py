@@ -77,10 +77,65 @@ def test_save_modules_updates_every_quiz_of_the_module(spark):
     assert m[1]["created_at"] == T(2025, 1, 1)
     q = {r["id"]: r for r in quiz.collect()}
     assert q[10]["question"] == "new q" and q[11]["question"] == "new q"
-    assert q[11]["active"] == 0 and q[12]["question"] == "q3"
+    assert q[11]["active"] == 1 and q[12]["question"] == "q3"
     assert q[13]["module_id"] == 3 and q[13]["question"] == "fuel q"
 
 
+def test_module_edits_create_missing_quizzes_and_keep_titles_unique(spark):
+    day = dt.datetime(2025, 1, 1)
+    modules = spark.createDataFrame(
+        [(1, "Safety", "", "", 1, 1, day), (2, "Till", "", "", 2, 1, day)],
+        "id bigint, title string, description string, content string, sort_order int, "
+        "active int, created_at timestamp_ntz",
+    )
+    quizzes = spark.createDataFrame(
+        [(12, 2, "q", "a", "b", "c", "C", 1, day)],
+        "id bigint, module_id bigint, question string, option_a string, option_b string, "
+        "option_c string, correct_option string, active int, created_at timestamp_ntz",
+    )
+    later = dt.datetime(2025, 6, 1)
+    changes = spark.createDataFrame(
+        [(1, 1, "Safety", "d", "c", 1, 0, "asked", "x", "y", "z", "A", later),
+         (2, 2, "Safety", "d", "c", 2, 0, "refused", "x", "y", "z", "A", later)],
+        "change_id bigint, module_id bigint, title string, description string, content string, "
+        "sort_order int, active int, question string, option_a string, option_b string, "
+        "option_c string, correct_option string, changed_at timestamp_ntz",
+    )
+    mods, quiz = TR.save_module_changes(modules, quizzes, changes)
+    assert {(r["id"], r["title"], r["active"]) for r in mods.collect()} == {(1, "Safety", 0), (2, "Till", 1)}
+    assert {(r["id"], r["module_id"], r["question"], r["active"], r["created_at"]) for r in quiz.collect()} == {
+        (12, 2, "q", 1, day), (13, 1, "asked", 0, later)
+    }
+
+
+def test_attempts_merge_by_time_then_id(spark, tmp_path, small_dir):
+    at = dt.datetime(2025, 6, 1, 9)
+    graded = spark.createDataFrame(
+        [(5, 7, at, 1, 100, True), (5, 7, at, 2, 0, False)],
+        "user_id bigint, module_id bigint, attempted_at timestamp_ntz, attempt_id bigint, score int, passed boolean",
+    )
+    assert [r["attempt_id"] for r in I.last_attempts(graded).collect()] == [2]
+
+    first, again = str(tmp_path / "first"), str(tmp_path / "again")
+    I.run_quiz_merge(spark, small_dir, str(tmp_path / "none"), first)
+    I.run_quiz_merge(spark, small_dir, first, again)
+    progress = I.progress_from_graded(spark.read.parquet(f"{again}/last"))
+    assert_same_rows(progress, small_dir, I.APPLY_QUIZ_ATTEMPTS_SQL)
+    certificates = I.certificates_from_graded(spark.read.parquet(f"{again}/passed"))
+    assert_same_rows(certificates, small_dir, I.AWARD_CERTIFICATES_SQL)
+
+
+def test_starting_progress_is_added_once(spark, tmp_path, small_dir):
+    path = str(tmp_path / "progress")
+    I.apply_quiz_attempts(spark, small_dir).write.parquet(path)
+    before = spark.read.parquet(path).count()
+    TR.add_starting_progress(spark, small_dir, path)
+    total = spark.read.parquet(path).count()
+    assert total == before + TR.backfill_training_progress(spark, small_dir).count()
+    TR.add_starting_progress(spark, small_dir, path)
+    assert spark.read.parquet(path).count() == total
+
+
 def test_single_viewer_lookups(spark, small_dir):
     from pyspark.sql import functions as F
 
