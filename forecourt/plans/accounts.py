@@ -90,10 +90,14 @@ def duplicate_emails_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose emails collide once trimmed and lower-cased."""
     t = StationTables(spark, data_dir)
     keyed = t.users.select(F.lower(F.trim("email")).alias("email_key"), "id")
-    return (
-        keyed.groupBy("email_key")
-        .agg(F.count(F.lit(1)).alias("accounts"), F.sort_array(F.collect_list("id")).alias("user_ids"))
-        .where(F.col("accounts") >= 2)
+    shared = keyed.groupBy("email_key").agg(F.count(F.lit(1)).alias("accounts")).where(F.col("accounts") >= 2)
+    keys = shared.select(F.col("email_key").alias("_key"))
+    ids = (
+        keyed.join(keys, keyed["email_key"].eqNullSafe(keys["_key"]), "left_semi")
+        .groupBy(F.col("email_key").alias("_key")).agg(F.sort_array(F.collect_list("id")).alias("user_ids"))
+    )
+    return shared.join(ids, shared["email_key"].eqNullSafe(ids["_key"])).select(
+        "email_key", "accounts", "user_ids"
     )
 
 

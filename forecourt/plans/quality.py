@@ -178,8 +178,10 @@ def cascade_delete_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_purged_tables(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write each purged dependent table under ``out_dir/<table>``."""
+    """Write the remaining accounts and each purged dependent table under ``out_dir/<table>``."""
     t = StationTables(spark, data_dir)
+    remaining = t.users.where(~F.coalesce(F.col("active") == 0, F.lit(False)))
+    remaining.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/users")
     for name, (_before, kept) in purge_closed_accounts(t).items():
         kept.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}")
 

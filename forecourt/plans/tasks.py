@@ -19,6 +19,7 @@ from forecourt.functions.numbers import percent
 from forecourt.functions.times import due_parsed, due_seconds, hhmm, seconds_of, wall_clock
 from forecourt.operators.ids import with_target_ids
 from forecourt.operators.pairs import attach_scalars, replicated_pairs
+from forecourt.operators.sequence import positions
 from forecourt.plans import calendar
 from forecourt.plans.intake import completions_table
 from forecourt.plans.intake import APPLY_TASK_COMPLETIONS_SQL
@@ -143,6 +144,35 @@ def employee_lists(
     )
 
 
+def first_open_due(tasks: DataFrame, users: DataFrame, completions_of_day: DataFrame) -> DataFrame:
+    """``user_id, first_due_open``: the earliest due time each active employee has open.
+
+    Team tasks are numbered by due time. The first number missing among those
+    an employee has completed is their first open one, so no employee x task
+    pairs are formed.
+    """
+    due = active_tasks(tasks).where(F.col("due_time").isNotNull()).select("id", "due_time", "responsible_user_id")
+    staff = active_employees_of(users).select(F.col("id").alias("user_id")).distinct()
+    done = completions_of_day.where(F.col("completed_at").isNotNull()).select(
+        F.col("task_id").alias("id"), "user_id"
+    ).distinct()
+    team = positions(
+        due.where(F.col("responsible_user_id").isNull()).select("id", "due_time").distinct(), ["due_time", "id"]
+    )
+    completed = team.join(done, "id").select("user_id", "position")
+    following = completed.select("user_id", (F.col("position") + 1).alias("position"))
+    first = (
+        staff.select("user_id", F.lit(1).cast("bigint").alias("position")).unionByName(following)
+        .join(completed, ["user_id", "position"], "left_anti")
+        .groupBy("user_id").agg(F.min("position").alias("position"))
+        .join(team, "position").select("user_id", "due_time")
+    )
+    own = due.where(F.col("responsible_user_id").isNotNull()).select(
+        "id", F.col("responsible_user_id").alias("user_id"), "due_time"
+    ).join(done, ["id", "user_id"], "left_anti").select("user_id", "due_time")
+    return first.unionByName(own).groupBy("user_id").agg(F.min("due_time").alias("first_due_open"))
+
+
 def employee_figures(
     tasks: DataFrame, users: DataFrame, completions_of_day: DataFrame, now: dt.datetime
 ) -> DataFrame:

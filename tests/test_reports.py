@@ -6,6 +6,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.plans import reports as R
 from tests.conftest import assert_same_rows
@@ -105,3 +106,16 @@ def test_export_file_round_trip(spark, odd_dir, tmp_path):
                          "Déclaré par", "Commentaire"]
     expected = [["" if v is None else v for v in r] for r in rows.collect()]
     assert parsed[1:] == expected
+
+
+def test_export_shows_employees_their_own_losses(spark, small_dir):
+    from forecourt.sources.tables import StationTables
+
+    t = StationTables(spark, small_dir)
+    owners = t.losses.join(t.users.where("role = 'employe'").select(F.col("id").alias("user_id")), "user_id")
+    asked = owners.select("user_id", "motive").first()
+    rows = R.visible_losses(spark, small_dir, viewer_id=asked["user_id"], motive=asked["motive"])
+    assert {(r["user_id"], r["motive"]) for r in rows.collect()} == {(asked["user_id"], asked["motive"])}
+    boss = t.users.where("role <> 'employe'").first()["id"]
+    assert R.visible_losses(spark, small_dir, viewer_id=boss).count() == R.visible_losses(spark, small_dir).count()
+    assert R.visible_losses(spark, small_dir, viewer_id=-1).isEmpty()
