@@ -63,10 +63,12 @@ class Encoder:
         Ordinary words go straight to the tokenizer's model, which spares most
         of the time that a call for a text takes.
         """
-        if len(self.known) + 2 * len(segments) > self.limit:
+        unknown = {s for s in segments if s not in self.known}
+        if len(self.known) + 2 * len(unknown) > self.limit:
             self.known.clear()
+            unknown = set(segments)
         others = []
-        for segment in {s for s in segments if s not in self.known}:
+        for segment in unknown:
             word = _PLAIN_WORD.fullmatch(segment)
             if word:
                 self.known[segment] = self._letters(word[1], word[2]) + (self._whole(word[3]) if word[3] else b"")
