@@ -14,6 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNITS = "kg|g|mg|km|m|cm|mm|l|ml|cl|h|min|s|ms|%|€|\\$|°c|euros?|dollars?|miles?|hours?|minutes?|seconds?|days?|years?"
+#: Words that often open a sentence: capitalised, but no names.
+_OPENERS = (
+    "A|An|The|This|That|These|Those|There|He|She|It|Its|His|Her|They|Their|We|You|Your|Our|My|If|In|On|At|As|And|But|Or|So|Of|"
+    "For|From|By|With|To|Is|Are|Was|Were|Do|Does|Did|Has|Have|Had|Can|Could|Would|Should|What|Which|Who|Whom|Whose|When|Where|"
+    "Why|How|Each|Every|All|Some|After|Before|While|Then|Given|Let|Find|Compute|Calculate|Solve|"
+    "Le|La|Les|Un|Une|Des|Du|De|Et|Ou|Où|En|Si|Il|Elle|Ils|Elles|Ce|Cette|Ces|Dans|Pour|Par|Sur|Avec|Que|Qui|Quel|Quelle|Quels|"
+    "Quelles|Quand|Combien|Comment|Pourquoi|Der|Die|Das|Den|Dem|Ein|Eine|Einen|Einem|Einer|Und|Oder|Wenn|Wie|Wer|Wo|Wann|Warum|"
+    "Welche|Welcher|Welches|Er|Sie|Es|Ist|Sind|Hat|Im|Am|Für|Mit|Von|Zu|El|Los|Las|Una|Qué|Cuál|Cuáles|Cuánto|Cuánta|Cuántos|"
+    "Cuántas|Cuándo|Dónde|Cómo|Por|Para|Con|Del|Al|Son"
+)
+_NAME = rf"(?!(?:{_OPENERS})(?![^ ]))\p{{Lu}}\p{{Ll}}+(?![^ ])"
 #: Benchmark windows sent to every executor at most, about 100 bytes each.
 _BROADCAST_ROWS = 200_000
 
@@ -39,9 +50,10 @@ def _plain(text: str) -> Column:
 def _template(plain: Column) -> Column:
     """Placeholders for names, numbers and units; words stay in their places.
 
-    A name is a capitalised word after a lower-case one.
+    A name is a capitalised word after a lower-case one, unless such words often
+    open a sentence.
     """
-    named = _replaced(plain, (r"(?<=\p{Ll} )\p{Lu}\p{Ll}+(?![^ ])", "<name>"))
+    named = _replaced(plain, (rf"(?<=\p{{Ll}} ){_NAME}", "<name>"))
     return _replaced(
         F.lower(named),
         (r"(?<![^ ])[€$]?\p{N}[\p{N}.,:/]*(?![^ ])", "<number>"),
@@ -50,24 +62,35 @@ def _template(plain: Column) -> Column:
 
 
 def template_windows(texts: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """``key, place, template, slots``: every window of ``size`` template words.
+    """``key, place, template, slots, as_written``: every window of ``size`` template words.
 
-    ``slots`` holds the words as written, for windows with placeholders only.
+    A capitalised first word may be a name or not, so the first window comes in
+    both forms. Windows of which fewer than three words are ordinary ones would
+    fit too much: they hold the words as written. ``slots`` has the words as
+    written of the others with placeholders.
     """
     windows = F.transform(
-        F.sequence(F.lit(1), F.size("_template") - (size - 1)),
-        lambda i: F.array_join(F.slice("_template", i, size), " "),
+        F.sequence(F.lit(1), F.col("_count")), lambda i: F.array_join(F.slice("_template", i, size), " ")
     )
+    named = F.array_join(F.concat(F.array(F.lit("<name>")), F.slice("_template", 2, size - 1)), " ")
+    first = F.when(F.regexp_like(F.col("_words")[0], F.lit(f"^{_NAME}")), F.array(named)).otherwise(F.array())
+    written = F.slice("_words", F.col("place") + 1, size)
+    placeholders = F.octet_length("template") - F.octet_length(F.replace("template", F.lit("<"), F.lit("")))
+    has_slots = F.contains("template", F.lit("<"))
     return (
         texts.where(F.col(key).isNotNull() & F.col(text).isNotNull())
         .select(F.col(key).alias("key"), _plain(text).alias("_plain"))
         .select("key", F.split("_plain", " ").alias("_words"), F.split(_template(F.col("_plain")), " ").alias("_template"))
-        .select("key", "_words", F.when(F.size("_template") >= size, windows).alias("_windows"))
-        .select("key", "_words", F.posexplode_outer("_windows").alias("place", "template"))
+        .withColumn("_count", F.size("_template") - (size - 1))
+        .select("key", "_words", "_count", F.when(F.col("_count") > 0, F.concat(windows, first)).alias("_windows"))
+        .select("key", "_words", "_count", F.posexplode_outer("_windows").alias("place", "template"))
         .where("place is not null")
+        .select("key", "_words", (F.col("place") % F.col("_count")).alias("place"), "template")
         .select(
-            "key", "place", "template",
-            F.when(F.contains("template", F.lit("<")), F.slice("_words", F.col("place") + 1, size)).alias("slots"),
+            "key", "place",
+            F.when(has_slots & (placeholders > size - 3), F.lower(F.array_join(written, " "))).otherwise(F.col("template")).alias("template"),
+            F.when(has_slots & (placeholders <= size - 3), written).alias("slots"),
+            (has_slots & (placeholders > size - 3)).alias("as_written"),
         )
     )
 
@@ -95,17 +118,21 @@ def contaminated(
 
     ``coverage`` is the share of the item's windows found in the document, at
     least ``least``. Windows of which fewer than three words are ordinary ones
-    say too little and are left out. Items with fewer than ``size`` words cannot
-    be found. Null and empty texts match nothing; repeated rows of an item or a
+    are found as written only; the share without them counts if it is larger, so
+    that other values do not hide a copy. Items with fewer than ``size`` words
+    cannot be found. Null and empty texts match nothing; repeated rows of an item or a
     document count once; rows without id are left out.
     """
     items = (
         template_windows(benchmark, item_id, text, size)
-        .where(F.regexp_count("template", F.lit("<")) <= size - 3)
         .select(F.col("key").alias("item_id"), F.col("place").alias("item_place"), F.xxhash64("template").alias("hash"),
-                "template", F.col("slots").alias("item_slots")).distinct()
+                "template", F.col("slots").alias("item_slots"), "as_written").distinct()
     )
-    windows = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
+    windows = items.groupBy("item_id").agg(
+        F.countDistinct("item_place").alias("windows"),
+        F.collect_set(F.when(~F.col("as_written"), F.col("item_place"))).alias("open_places"),
+    )
+    items = items.drop("as_written")
     if items.count() <= _BROADCAST_ROWS:
         items, windows = F.broadcast(items), F.broadcast(windows)
     found = (
@@ -118,10 +145,11 @@ def contaminated(
         .agg(F.collect_set("item_place").alias("places"), F.collect_set(_fillings()).alias("fillings"))
         .withColumn("fillings", F.array_distinct(F.flatten("fillings")))
     )
+    open_share = F.try_divide(F.size(F.array_intersect("hits", "open_places")), F.size("open_places"))
     return (
         copies.where(_consistent())
-        .groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("hits"))
+        .groupBy("doc_id", "item_id").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("hits"))
         .join(windows, "item_id")
-        .select("doc_id", "item_id", (F.col("hits") / F.col("windows")).alias("coverage"))
+        .select("doc_id", "item_id", F.greatest(F.size("hits") / F.col("windows"), open_share).alias("coverage"))
         .where(F.col("coverage") >= least)
     )

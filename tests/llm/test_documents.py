@@ -152,6 +152,19 @@ def test_reworded_questions_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()} == {(1, 9), (2, 9)}
 
 
+def found_items(spark, docs, items):
+    texts = [spark.createDataFrame(list(enumerate(t)), f"{key} bigint, text string") for key, t in (("doc_id", docs), ("item_id", items))]
+    return {(r.doc_id, r.item_id) for r in contaminated(*texts).collect()}
+
+
+def test_short_questions_are_found(spark):
+    # Made-up benchmark items and documents.
+    items = ["What is the capital of France?", "Compute 3 4 5 6 7 8", "Janet has many red apples today"]
+    docs = [f"some words before. {item} And more after" for item in items]
+    docs += ["Emma has many red apples today", "as we know. Paris is the capital of France", "then compute 4 5 6 7 8 9 now"]
+    assert found_items(spark, docs, items) == {(0, 0), (1, 1), (2, 2), (3, 2)}
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up texts; "foulword" and "nastyword" stand for abuse.
     rows = [(i, f"plain words {i % 7} here {'foulword' if i % 4 == 0 else 'nice'} {'nastyword' if i % 8 == 0 else ''}", int(i % 4 == 0)) for i in range(400)]
