@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-UNITS = "kg|g|mg|km|m|cm|mm|l|ml|cl|h|min|s|ms|%|€|\\$|°c|euros?|dollars?|miles?|hours?|minutes?|seconds?|days?|years?"
+UNITS = "kg|g|mg|km|m|cm|mm|l|ml|cl|h|min|s|ms|%|€|\\$|c|f|euros?|dollars?|miles?|hours?|minutes?|seconds?|days?|years?"
 #: Words that often open a sentence: capitalised, but no names.
 _OPENERS = (
     "A|An|The|This|That|These|Those|There|He|She|It|Its|His|Her|They|Their|We|You|Your|Our|My|If|In|On|At|As|And|But|Or|So|Of|"
@@ -42,9 +42,16 @@ def _replacement(pattern: str, new: str) -> Callable[[Column], Column]:
 
 
 def _plain(text: str) -> Column:
-    """The text with single blanks between words and no punctuation around them."""
+    """The text with single blanks between words and no punctuation around them.
+
+    Units and signs are parted from their number, endings from an apostrophe.
+    """
     mark = r"[^\p{L}\p{N}%€$ ]+"
-    return _replaced(F.col(text), (r"[ \t-\r]+", " "), ("^ | $", ""), (rf"(?<![^ ]){mark}|{mark}(?![^ ])", ""))
+    return _replaced(
+        F.col(text), (r"[ \t-\r]+", " "), ("^ | $", ""), (rf"(?<![^ ]){mark}|{mark}(?![^ ])", ""),
+        (r"['’](?<=\p{L}.)(?=\p{L})", " "),
+        (r"(?<![^ ])([€$]?\p{N}[\p{N}.,:/]*+)[^\p{L}\p{N}%€$ ]*(?=[\p{L}\p{N}%€$])", "$1 "),
+    )
 
 
 def _template(plain: Column) -> Column:

@@ -165,6 +165,15 @@ def test_short_questions_are_found(spark):
     assert found_items(spark, docs, items) == {(0, 0), (1, 1), (2, 2), (3, 2)}
 
 
+def test_attached_units_and_endings_may_change(spark):
+    # Made-up benchmark items and documents.
+    item = "every week the shop sells {} of its old bread at a lower price and {} sister then takes {} of it home for the hens"
+    docs = [f"some words before {item.format(*v)} and after" for v in (("30%", "Emma’s", "7kg"), ("30 %", "Emma's", "7 miles"))]
+    assert found_items(spark, docs, [item.format("20%", "Janet's", "5kg")]) == {(0, 0), (1, 0)}
+    degrees = "the water in this old pot is at {} before we put it on the fire"
+    assert found_items(spark, [degrees.format("30 °C"), degrees.format("70°F")], [degrees.format("20°C")]) == {(0, 0), (1, 0)}
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up texts; "foulword" and "nastyword" stand for abuse.
     rows = [(i, f"plain words {i % 7} here {'foulword' if i % 4 == 0 else 'nice'} {'nastyword' if i % 8 == 0 else ''}", int(i % 4 == 0)) for i in range(400)]
