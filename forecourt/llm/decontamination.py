@@ -3,7 +3,7 @@
 Texts are turned into templates: numbers, units after a number and names become
 typed placeholders. Windows of template words are joined by hash. Placeholders
 must then be filled consistently: within one copy, a value of the item always
-stands for the same value of the document and the other way round.
+becomes the same value of the document. Different values may become equal.
 """
 
 from __future__ import annotations
@@ -112,9 +112,8 @@ def _fillings() -> Column:
 
 
 def _consistent() -> Column:
-    """No value stands for two others, in either direction."""
-    one, other = (F.size(F.array_distinct(f"fillings.{side}")) for side in ("item", "document"))
-    return (one == F.size("fillings")) & (other == F.size("fillings"))
+    """No value of the item becomes two values of the document."""
+    return F.size(F.array_distinct("fillings.item")) == F.size("fillings")
 
 
 def contaminated(

@@ -174,6 +174,13 @@ def test_attached_units_and_endings_may_change(spark):
     assert found_items(spark, [degrees.format("30 °C"), degrees.format("70°F")], [degrees.format("20°C")]) == {(0, 0), (1, 0)}
 
 
+def test_different_values_may_become_equal(spark):
+    # Made-up benchmark item and documents.
+    item = "there are {} red apples and {} green apples in the old basket"
+    assert found_items(spark, [item.format(4, 4), item.format(7, 8)], [item.format(5, 3)]) == {(0, 0), (1, 0)}
+    assert found_items(spark, [item.format(4, 4), item.format(7, 8)], [item.format(5, 5)]) == {(0, 0)}
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made-up texts; "foulword" and "nastyword" stand for abuse.
     rows = [(i, f"plain words {i % 7} here {'foulword' if i % 4 == 0 else 'nice'} {'nastyword' if i % 8 == 0 else ''}", int(i % 4 == 0)) for i in range(400)]
