@@ -50,7 +50,7 @@ def _telling_words(rows: DataFrame, categories: list[str], most: int) -> list[st
 class ToxicityChain:
     """Fitted models in the order of their categories, with the limit for the last."""
 
-    def __init__(self, words: list[str], models: list[tuple[str, LogisticRegressionModel]], limit: float):
+    def __init__(self, words: list[str], models: list[tuple[str, LogisticRegressionModel | None]], limit: float):
         self.words, self.models, self.limit = words, models, limit
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
@@ -77,54 +77,87 @@ def _joined(rows: DataFrame, before: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=["_vector", *before], outputCol="_all").transform(rows.drop("_all"))
 
 
-def _predicted(rows: DataFrame, model: LogisticRegressionModel, before: list[str], name: str) -> DataFrame:
+def _predicted(rows: DataFrame, model: LogisticRegressionModel | None, before: list[str], name: str) -> DataFrame:
+    if model is None:
+        return rows.withColumn(name, F.lit(0.0))
     scored = model.transform(_joined(rows, before))
     return scored.withColumn(name, vector_to_array("_probability")[1]).drop("_all", "_raw", "_probability", "_prediction")
 
 
+def _sample(labelled: DataFrame, categories: list[str], most: int) -> DataFrame:
+    """At most ``most`` rows, those with the smallest hash of their ``doc_id``.
+
+    If there are more, the rarer kind of the last category gets a tenth of the
+    places at least, as far as it has rows. ``weight`` is the number of rows that
+    a row stands for, so that each kind keeps its share.
+    """
+    kind = categories[-1]
+    counts = {r[kind]: r["count"] for r in labelled.groupBy(kind).count().collect()}
+    total, rare = sum(counts.values()), min(counts, key=counts.get, default=0)
+    if total <= most or len(counts) < 2:
+        places = {k: most for k in counts}
+    else:
+        least = min(counts[rare], max(most * counts[rare] // total, most // 10, 1))
+        places = {k: least if k == rare else most - least for k in counts}
+    parts = [
+        labelled.where(F.col(kind) == k).orderBy(F.xxhash64("doc_id"), *categories).limit(n)
+        .withColumn("weight", F.lit(max(1.0, counts[k] / n)))
+        for k, n in places.items()
+    ]
+    return reduce(DataFrame.union, parts, labelled.withColumn("weight", F.lit(1.0)).limit(0))
+
+
 def fit_chain(
     docs: DataFrame, labels: DataFrame, categories: list[str], most_rows: int = 20_000, most_words: int = 200
 ) -> ToxicityChain:
     """Fit one model for each category of ``labels`` (0 or 1), in the given order.
 
-    The models are fitted on at most ``most_rows`` labelled documents, those with
-    the smallest hash of their ``doc_id``, and at most ``most_words`` words.
-    Labels without document and rows with null labels are left out. With no
-    labelled row of each kind for the last category nothing is called toxic.
+    The models are fitted on at most ``most_rows`` labelled documents, with rows
+    of both kinds of the last category, and at most ``most_words`` words. Labels
+    without document and rows with null labels are left out. With no labelled
+    row of each kind for the last category nothing is called toxic; without any
+    labelled row all scores are 0.
     """
     labelled = labels.select("doc_id", *(F.col(c).cast("int") for c in categories)).dropna()
-    chosen = labelled.distinct().orderBy(F.xxhash64("doc_id"), *categories).limit(most_rows)
+    chosen = _sample(labelled.distinct(), categories, most_rows)
     # At most ``most_rows`` labels are sent out, so that no text is shuffled.
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(stored(chosen)), "doc_id")
-        .select("doc_id", _words("text").alias("words"), *categories)
+        .select("doc_id", _words("text").alias("words"), "weight", *categories)
         .withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(_FOLDS)))
     )
     vocabulary = _telling_words(rows, categories, most_words)
     # The sample is small: few tasks make the many short passes of each fit faster.
     rows = stored(_with_vector(rows, vocabulary, "words").drop("words").coalesce(4))
+    sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}
     models, before = [], []
     for category in categories:
-        fit = LogisticRegression(
-            labelCol=category, featuresCol="_all", regParam=0.01, family="binomial", maxIter=15, tol=1e-4,
+        learner = LogisticRegression(
+            labelCol=category, featuresCol="_all", weightCol="weight", regParam=0.01, family="binomial", maxIter=15, tol=1e-4,
             rawPredictionCol="_raw", probabilityCol="_probability", predictionCol="_prediction",
-        ).fit
+        )
         parts = []
         for fold in range(_FOLDS):
-            model = fit(_joined(rows.where(F.col("fold") != fold), before))
+            others = any(size for other, size in sizes.items() if other != fold)
+            model = learner.fit(_joined(rows.where(F.col("fold") != fold), before)) if others else None
             parts.append(_predicted(rows.where(F.col("fold") == fold), model, before, f"p_{category}"))
-        models.append((category, fit(_joined(rows, before))))
+        models.append((category, learner.fit(_joined(rows, before)) if sizes else None))
         rows = stored(reduce(DataFrame.union, parts).coalesce(4))
         before.append(f"p_{category}")
-    judged = rows.select(before[-1], categories[-1]).toPandas().to_numpy()
-    return ToxicityChain(vocabulary, models, _best_limit(judged[:, 0], judged[:, 1]))
+    judged = rows.select(before[-1], categories[-1], "weight").toPandas().to_numpy(dtype=float)
+    return ToxicityChain(vocabulary, models, _best_limit(*judged.T))
+
 
+def _best_limit(scores: np.ndarray, truth: np.ndarray, weight: np.ndarray) -> float:
+    """The limit with the best F1 score, in the middle of the gap below it.
 
-def _best_limit(scores: np.ndarray, truth: np.ndarray) -> float:
-    """The limit with the best F1 score, in the middle of the gap below it."""
+    No score reaches the limit if the rows are all of one kind.
+    """
+    if len(np.unique(truth)) < 2:
+        return float("inf")
     order = np.argsort(-scores, kind="stable")
-    scores, hits = scores[order], np.cumsum(truth[order])
+    scores, hits, called = scores[order], np.cumsum((truth * weight)[order]), np.cumsum(weight[order])
     last = np.append(scores[1:] < scores[:-1], True)
-    f1 = np.where(last, 2 * hits / (np.arange(1, len(scores) + 1) + hits[-1]), -1)
+    f1 = np.where(last, 2 * hits / (called + hits[-1]), -1)
     best = int(np.argmax(f1))
     return float((scores[best] + scores[min(best + 1, len(scores) - 1)]) / 2)

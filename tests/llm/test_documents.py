@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -188,3 +189,15 @@ def test_toxicity_on_held_out_rows(spark):
     labels = spark.createDataFrame([(i, int(i % 8 == 0), y) for i, _, y in rows if i < 200], "doc_id bigint, rude int, toxic int")
     scored = fit_chain(docs, labels, ["rude", "toxic"]).score(docs)
     assert {r.doc_id for r in scored.where("is_toxic").collect()} == {i for i, _, y in rows if y}
+
+
+def test_rare_or_missing_toxic_labels(spark):
+    # Made-up texts; "foulword" stands for abuse.
+    docs = spark.createDataFrame([(i, "foulword here" if i % 50 == 0 else f"nice words {i % 7}") for i in range(600)], "doc_id bigint, text string")
+    labels = docs.select("doc_id", F.contains("text", F.lit("foulword")).cast("int").alias("toxic"))
+
+    def toxic(labels, **most):
+        return {r.doc_id for r in fit_chain(docs, labels, ["toxic"], **most).score(docs).where("is_toxic").collect()}
+
+    assert toxic(labels.where("toxic = 0")) == toxic(labels.where("toxic = 1")) == toxic(labels.limit(0)) == set()
+    assert toxic(labels, most_rows=100) == set(range(0, 600, 50))
