@@ -196,12 +196,12 @@ def drop_repeats(docs: DataFrame, min_words: int = 13, keep_layout: bool = True)
     texts = docs.select("doc_id", "text")
     copies = _copies(texts)
     hints = (
-        _shared_anchors(_anchors(texts, min_words)).join(copies, "doc_id", "left_anti")
+        _shared_anchors(_anchors(texts, min_words)).join(copies.where("only_copies"), "doc_id", "left_anti")
         .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     )
     suffixes = _suffixes(docs.join(hints, "doc_id", "left").select("doc_id", "text", "anchors", *others), min_words)
     places = (
-        _repeats(suffixes).union(copies.select("doc_id", F.lit(_WHOLE)))
+        _repeats(suffixes).union(copies.select("doc_id", F.explode("marks")))
         .groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     )
     schema = T.StructType(
@@ -224,15 +224,20 @@ def drop_repeats(docs: DataFrame, min_words: int = 13, keep_layout: bool = True)
     return docs.join(places, "doc_id", "left").mapInArrow(cut, schema)
 
 
-_WHOLE = -1
-
-
 def _copies(texts: DataFrame) -> DataFrame:
-    """Ids of the documents whose whole text an earlier document has."""
-    marks = texts.where("doc_id is not null").select("doc_id", F.md5("text").alias("digest"))
+    """``doc_id, only_copies, marks`` of texts that an earlier document has whole.
+
+    Rows may share an id: ``marks`` holds a negative number for the check sum of
+    each such text, ``only_copies`` tells whether the id has no other text.
+    """
+    mark = -1 - F.shiftright(F.crc32(F.col("text").cast("binary")), 1)
+    marks = texts.where("doc_id is not null").select("doc_id", F.md5("text").alias("digest"), mark.alias("mark"))
     first = marks.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    later = marks.join(first, "digest").where("doc_id > first_id").select("doc_id")
-    return later.distinct()
+    later = F.col("doc_id") > F.col("first_id")
+    found = marks.join(first, "digest").groupBy("doc_id").agg(
+        F.min(later).alias("only_copies"), F.collect_set(F.when(later, F.col("mark"))).alias("marks")
+    )
+    return found.where(F.size("marks") > 0)
 
 
 def _cut(text: str | None, places: pa.Scalar, size: int, keep_layout: bool) -> tuple[str | None, int, int]:
@@ -243,10 +248,11 @@ def _cut(text: str | None, places: pa.Scalar, size: int, keep_layout: bool) -> t
     starts = np.zeros(0, dtype=np.int64)
     if places.is_valid:
         starts = places.values.to_numpy()
-        if (starts == _WHOLE).any():
+        check = crc32(data) >> 1
+        if (starts == -1 - check).any():
             starts = np.arange(len(words) - size + 1)
         else:
-            starts = starts[starts >> 32 == crc32(data) >> 1] & 0xFFFFFFFF
+            starts = starts[starts >> 32 == check] & 0xFFFFFFFF
     if keep_layout and not len(starts):
         return text, len(words), 0
     steps = np.zeros(len(words) + 1, dtype=np.int64)

@@ -59,6 +59,13 @@ def test_repeats_equal_brute_force(docs):
     )
 
 
+def test_copy_leaves_other_text_of_its_id(spark, workers_find_package):
+    first, other, passage = (" ".join(f"{c}{i}" for i in range(20)) for c in "abc")
+    rows = [(1, first), (2, passage), (3, first), (3, f"{other} {passage}")]
+    got = drop_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"), 13, keep_layout=False).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, first), (2, passage), (3, ""), (3, other)]
+
+
 def brute_print(text):
     found = [w.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")) for w in words_of(text)]
     size = min(3, len(found))
