@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.llm.alignment import align_tokens, groups_digest, link_scores, share_tokenizers
 from forecourt.llm.decontamination import contaminated
+from forecourt.llm.mixing import mix_sources
 from forecourt.llm.packing import pack_sequences, token_pieces
 from forecourt.llm.quality_rules import judge_quality
 from forecourt.llm.repeats import drop_repeats
@@ -147,3 +149,22 @@ def edited_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and what is left of them without repeated lines."""
     tokenizer = share_tokenizer(spark, tokenizer_path("byte_bpe_50k.json"))
     return count_edited(table(spark, data_dir, "documents"), tokenizer, repeated_line_edits)
+
+
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX_SHARE = 1.5
+MAX_COPIES = 2
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies of each document in a mix of half again the corpus's size, in which
+    sources are weighted by turns."""
+    mix = mix_sources(table(spark, data_dir, "documents"), SOURCE_WEIGHTS, MIX_SHARE, MAX_COPIES)
+    return mix.withColumn("taken", F.col("copies") * F.col("size"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    files = share_tokenizers(spark, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    aligned = align_tokens(table(spark, data_dir, "documents"), files)
+    return link_scores(aligned.withColumn("groups_sha256", groups_digest()).drop("groups"))
