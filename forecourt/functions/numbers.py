@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(14, 2)
-MONEY_SUM = DecimalType(24, 2)
+#: Amounts in totals: a sum of them still fits a DECIMAL.
+MONEY_TERM = DecimalType(28, 2)
 # Exact operands of quantity x price: their product needs 38 digits and 13
 # decimals, so Spark keeps it exact before the final 2-decimal rounding.
 QUANTITY_EXACT = DecimalType(22, 8)
@@ -71,17 +72,58 @@ def is_positive_number(text: Column | str) -> Column:
 
 
 def declared_value(text: Column | str, unit_price: Column) -> Column:
-    """Value of a typed positive quantity; null when the amount does not fit MONEY.
+    """Value of a typed positive quantity, rounded half-up to 2 decimals once.
 
-    Quantities with more digits than QUANTITY_EXACT holds are taken with 20
-    decimals. Any quantity of a free product is worth 0.
+    Null when the amount does not fit MONEY. Any quantity of a free product is
+    worth 0. Takes quantities with any number of digits and any exponent; the
+    usual ones, which QUANTITY_EXACT holds, are multiplied directly.
     """
-    exact, wide = parse_decimal(text), parse_decimal(text, DecimalType(38, 20))
-    long = F.round(wide * exact_decimal(unit_price), 2).try_cast(MONEY)
-    value = F.when(exact == wide, value_of(exact, unit_price)).otherwise(long)
+    exact = parse_decimal(text)
+    usual = ascii_digits(text).rlike(r"^[+]?[0-9]{0,14}([.][0-9]{0,8})?$")
+    value = F.when(usual, value_of(exact, unit_price)).otherwise(_value_of_digits(ascii_digits(text), unit_price))
     return F.when(unit_price == 0, F.lit(0).cast(MONEY)).otherwise(value)
 
 
+def _value_of_digits(text: Column, unit_price: Column) -> Column:
+    """quantity x unit_price by long multiplication of the quantity's digits.
+
+    Cutting a product after its third decimal or later never changes how its
+    second one is rounded. So the digits up to the eighth decimal are multiplied
+    as one number, and of the others only what they carry over is needed.
+    """
+    parts = r"^[+]?([0-9]*)[.]?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+    whole = F.regexp_extract(text, parts, 1)
+    written = F.concat(whole, F.regexp_extract(text, parts, 2))
+    digits = F.ltrim(written, F.lit("0"))
+    power = F.regexp_extract(text, parts, 3)
+    far = F.when(power.startswith("-"), -(10**9)).otherwise(10**9)
+    shift = F.when(power == "", 0).otherwise(F.coalesce(power.try_cast("int"), far)).cast("bigint")
+    # Number of digits before the point, once leading zeros are gone.
+    point = F.length(whole) + shift - (F.length(written) - F.length(digits))
+    places = F.greatest(point, F.lit(0)).cast("int")
+    padded = F.concat(F.repeat(F.lit("0"), F.greatest(-point, F.lit(0)).cast("int")), digits)
+    head = F.rpad(F.left(padded, places + 8), places + 8, F.lit("0"))
+    quantity = F.concat(F.left(head, places), F.lit("."), F.right(head, F.lit(8)))
+    price = exact_decimal(unit_price)
+    product = F.when(
+        places <= 14, (quantity.try_cast(QUANTITY_EXACT) * price).try_cast(DecimalType(30, 13))
+    ).otherwise((quantity.try_cast(DecimalType(25, 8)) * price.try_cast(DecimalType(8, 5))).try_cast(DecimalType(30, 13)))
+    units = (price * 100_000).cast("bigint")
+    rest = F.reverse(F.split(F.substr(padded, places + 9), ""))
+    carried = F.aggregate(
+        rest, F.lit(0).cast("bigint"),
+        lambda carry, digit: F.call_function(
+            "div", F.coalesce(digit.try_cast("bigint"), F.lit(0)) * units + carry,
+            F.when(digit == "", 1).otherwise(10).cast("bigint"),
+        ),
+    )
+    total = product + (carried.cast(DecimalType(17, 0)) * F.lit("0.0000000000001").cast(DecimalType(13, 13)))
+    return (
+        F.when(point > 17, F.lit(None).cast(MONEY)).when(point < -20, F.lit(0).cast(MONEY))
+        .otherwise(F.round(total, 2).try_cast(MONEY))
+    )
+
+
 def money(value: Column | str) -> Column:
     """Amount as DECIMAL(14,2), half-up on its shortest decimal text."""
     return _col(value).try_cast(MONEY)
@@ -103,8 +145,15 @@ def value_of(quantity: Column, unit_price: Column) -> Column:
 
 
 def money_sum(value: Column | str) -> Column:
-    """Order-independent exact sum of 2-decimal amounts, as DOUBLE."""
-    return F.sum(money(value)).cast("double")
+    """Order-independent exact sum of 2-decimal amounts, as DOUBLE.
+
+    Exact for amounts below 10^26; larger ones, where a DOUBLE is far from
+    exact anyway, are added as they are. None is left out.
+    """
+    amount = _col(value).try_cast(MONEY_TERM)
+    others = F.sum(F.when(amount.isNull(), _col(value).cast("double")))
+    exact = F.sum(amount).cast("double")
+    return F.when(others.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + others)
 
 
 def two_decimals(value: Column | str) -> Column:

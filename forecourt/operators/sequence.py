@@ -130,6 +130,36 @@ def running_sum_within(
     )
 
 
+def carry_last(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[Column | str],
+    value_col: str,
+    out_col: str,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Add ``out_col`` = the last non-null ``value_col`` up to each row of its group.
+
+    ``inclusive`` counts the current row; otherwise only the rows strictly
+    before it. Null when there is none. With a reversed order it is the next
+    value instead. ``order_cols`` must make the order total. Only the last value
+    of each block is carried over to later blocks, so a group of any size is
+    spread over several tasks.
+    """
+    ranged = _ranged(df, group_cols, order_cols)
+    edge = F.max(F.when(F.col(value_col).isNotNull(), F.struct(_POS, value_col)))
+    blocks = ranged.groupBy(_PART, *group_cols).agg(edge[value_col].alias("_seq_edge"))
+    w = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_seq_carried", F.last("_seq_edge", ignorenulls=True).over(w)).drop("_seq_edge")
+    inner = Window.partitionBy(_PART, *group_cols).orderBy(_POS)
+    inner = inner.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    local = ranged.withColumn("_seq_local", F.last(value_col, ignorenulls=True).over(inner))
+    out = _join_blocks(local, blocks, group_cols)
+    return out.withColumn(out_col, F.coalesce("_seq_local", "_seq_carried")).drop(
+        _PART, _POS, "_seq_local", "_seq_carried"
+    )
+
+
 def positions(df: DataFrame, order_cols: Sequence[Column | str]) -> DataFrame:
     """Add ``position`` = 1-based rank of each row in a total global order."""
     return sequence_within(df, [], order_cols, "position")

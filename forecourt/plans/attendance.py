@@ -4,10 +4,9 @@ Attendance records are the accepted clock taps. Day-bound queries restrict
 the raw taps to the day's time range first (a filter the Parquet scan can
 use); the attendance date is the date of the tap, so this is equivalent.
 
-Work shifts pair each arrival with the next tap of the same employee. The
-"next tap" is found without a window over a user's whole history: taps are
-numbered per user with the distributed sequence operator and each tap is
-joined to the tap numbered one higher, an equi-join on (user, number).
+Work shifts pair each arrival with the next tap of the same employee, which is
+carried back to it over sorted blocks: no window holds a user's whole history and
+no tap is joined to another one.
 """
 
 from __future__ import annotations
@@ -20,13 +19,14 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import week_start
 from forecourt.functions.labels import attendance_label
 from forecourt.functions.times import seconds_between, wall_clock
+from forecourt.operators.asof import as_of_join
 from forecourt.operators.scope import scoped_rows, scoped_totals, split_viewers
-from forecourt.operators.sequence import sequence_within
+from forecourt.operators.sequence import carry_last
 from forecourt.plans import calendar
 from forecourt.plans.intake import ATTENDANCE_OK_SQL, attendance_records
 from forecourt.plans.losses import active_viewers
 from forecourt.sources.tables import StationTables
-from forecourt.vocabulary import ARRIVAL, DEPARTURE
+from forecourt.vocabulary import ARRIVAL, DEPARTURE, ROLE_EMPLOYEE
 
 
 def taps_of_day(events: DataFrame, day: dt.date) -> DataFrame:
@@ -140,32 +140,29 @@ GROUP BY 1, 2
 """
 
 
+def with_next_tap(attendance: DataFrame) -> DataFrame:
+    """Taps with ``next``, the same employee's next one in (created_at, event_id) order."""
+    taps = attendance.select(
+        "user_id", "event_id", "event_type", "created_at",
+        F.struct("event_type", "created_at").alias("_tap"),
+    )
+    latest_first = [F.col("created_at").desc(), F.col("event_id").desc()]
+    return carry_last(taps, ["user_id"], latest_first, "_tap", "next", inclusive=False).drop("_tap")
+
+
 def pair_shifts(attendance: DataFrame) -> DataFrame:
     """One row per arrival with the departure that closes it, if any.
 
     A departure closes the arrival when it is the employee's next tap in
     (created_at, event_id) order; a further arrival first leaves it open.
     """
-    numbered = sequence_within(
-        attendance.select("user_id", "event_id", "event_type", "created_at"),
-        ["user_id"], ["created_at", "event_id"], "n",
-    )
-    nxt = numbered.select(
-        F.col("user_id").alias("_u"), (F.col("n") - 1).alias("_prev_n"),
-        F.col("event_type").alias("_next_type"), F.col("created_at").alias("_next_at"),
-    )
-    arrivals = numbered.where(F.col("event_type") == ARRIVAL)
-    joined = arrivals.join(
-        nxt, (arrivals["user_id"] == nxt["_u"]) & (arrivals["n"] == nxt["_prev_n"]), "left"
-    )
-    end_at = F.when(F.col("_next_type") == DEPARTURE, F.col("_next_at"))
-    seconds = seconds_between(F.col("created_at"), end_at)
-    return joined.select(
+    end_at = F.when(F.col("next.event_type") == DEPARTURE, F.col("next.created_at"))
+    return with_next_tap(attendance).where(F.col("event_type") == ARRIVAL).select(
         "user_id",
         F.col("event_id").alias("arrival_event_id"),
         F.col("created_at").alias("start_at"),
         end_at.alias("end_at"),
-        F.floor(seconds / 60).cast("bigint").alias("minutes"),
+        F.floor(seconds_between(F.col("created_at"), end_at) / 60).cast("bigint").alias("minutes"),
     )
 
 
@@ -190,32 +187,22 @@ FROM a WHERE event_type = 'arrivee'
 
 def tap_anomalies(attendance: DataFrame) -> DataFrame:
     """Per employee and day: arrivals never closed by a departure and
-    departures with no open arrival before them (the employee's previous
-    tap is not an arrival, or there is none)."""
-    numbered = sequence_within(
-        attendance.select("user_id", "event_id", "event_type", "created_at", "attendance_date"),
-        ["user_id"], ["created_at", "event_id"], "n",
-    )
-    nxt = numbered.select(
-        F.col("user_id").alias("_u"), F.col("n").alias("_n"),
-        F.col("event_type").alias("_type"),
+    departures with no open arrival before them.
+
+    Every departure counts as a stray one at first; each arrival that is closed
+    takes one away on the day of its departure.
+    """
+    day = F.to_date("created_at")
+    arrival, closed = F.col("event_type") == ARRIVAL, F.coalesce(F.col("next.event_type") == DEPARTURE, F.lit(False))
+    entry = (
+        F.when(arrival & closed, F.struct(F.to_date("next.created_at").alias("day"), F.lit(0).alias("open"), F.lit(-1).alias("stray")))
+        .when(arrival, F.struct(day.alias("day"), F.lit(1).alias("open"), F.lit(0).alias("stray")))
+        .otherwise(F.struct(day.alias("day"), F.lit(0).alias("open"), F.lit(1).alias("stray")))
     )
-    after = numbered.join(
-        nxt, (numbered["user_id"] == nxt["_u"]) & (numbered["n"] + 1 == nxt["_n"]), "left"
-    ).select(*numbered.columns, F.col("_type").alias("_next_type"))
-    with_prev = after.join(
-        nxt, (after["user_id"] == nxt["_u"]) & (after["n"] - 1 == nxt["_n"]), "left"
-    ).select(*after.columns, F.col("_type").alias("_prev_type"))
-    arrival = F.col("event_type") == ARRIVAL
-    departure = F.col("event_type") == DEPARTURE
-    open_arrival = arrival & ~F.coalesce(F.col("_next_type") == DEPARTURE, F.lit(False))
-    stray_departure = departure & ~F.coalesce(F.col("_prev_type") == ARRIVAL, F.lit(False))
     return (
-        with_prev.groupBy("user_id", "attendance_date")
-        .agg(
-            F.count(F.when(open_arrival, 1)).alias("open_arrivals"),
-            F.count(F.when(stray_departure, 1)).alias("stray_departures"),
-        )
+        with_next_tap(attendance).withColumn("_entry", entry)
+        .groupBy("user_id", F.col("_entry.day").alias("attendance_date"))
+        .agg(F.sum("_entry.open").alias("open_arrivals"), F.sum("_entry.stray").alias("stray_departures"))
         .where((F.col("open_arrivals") > 0) | (F.col("stray_departures") > 0))
     )
 
@@ -239,3 +226,43 @@ SELECT user_id, attendance_date,
 FROM a GROUP BY 1, 2
 HAVING open_arrivals > 0 OR stray_departures > 0
 """
+
+
+def place_on_shifts(losses: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Each loss (``id, user_id, created_at``) held against its declarer's last shift.
+
+    'no_arrival' before the first arrival, 'open_shift' when the shift has no
+    end, 'on_shift' up to its end, else 'off_shift'.
+    """
+    placed = as_of_join(
+        losses.select("id", "user_id", "created_at"), shifts, "user_id", "created_at", "id", "start_at",
+        ["arrival_event_id"], "shift",
+    )
+    status = (
+        F.when(F.col("shift").isNull(), "no_arrival").when(F.col("shift.end_at").isNull(), "open_shift")
+        .when(F.col("created_at") <= F.col("shift.end_at"), "on_shift").otherwise("off_shift")
+    )
+    return placed.select("id", "user_id", status.alias("status"), F.col("shift.arrival_event_id").alias("arrival_event_id"))
+
+
+def losses_on_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active employee's losses against the clocked shifts, to find losses
+    declared by someone who wasn't at work."""
+    t = StationTables(spark, data_dir)
+    staff = t.users.where((F.col("role") == ROLE_EMPLOYEE) & (F.col("active") == 1)).select(F.col("id").alias("user_id"))
+    shifts = pair_shifts(attendance_records(t.clock_events, t.users))
+    return place_on_shifts(t.losses.join(staff, "user_id", "left_semi"), shifts)
+
+
+LOSSES_ON_SHIFT_SQL = f"""
+WITH s AS ({WORK_SHIFTS_SQL}),
+l AS (SELECT l.* FROM losses l JOIN users u ON u.id = l.user_id AND u.role = 'employe' AND u.active = 1),
+p AS (
+  SELECT l.id, l.user_id, l.created_at, s.arrival_event_id, s.end_at,
+         row_number() OVER (PARTITION BY l.id ORDER BY s.start_at DESC, s.arrival_event_id DESC) AS rn
+  FROM l LEFT JOIN s ON s.user_id = l.user_id AND s.start_at <= l.created_at)
+SELECT id, user_id, arrival_event_id,
+       CASE WHEN arrival_event_id IS NULL THEN 'no_arrival' WHEN end_at IS NULL THEN 'open_shift'
+            WHEN created_at <= end_at THEN 'on_shift' ELSE 'off_shift' END AS status
+FROM p WHERE rn = 1
+"""

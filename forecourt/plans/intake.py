@@ -50,19 +50,27 @@ DECLARATION_COLUMNS = (
 
 
 def validate_declarations(declarations: DataFrame, products: DataFrame) -> DataFrame:
-    """Status and accepted values of each distinct declaration.
+    """Status and accepted values of each distinct declaration, at current prices.
 
-    Checks, first failure wins: no product -> 'unknown_product'; quantity
-    not a finite decimal number (comma or dot) -> 'bad_quantity'; product
-    unknown or inactive -> 'unknown_product'; quantity <= 0 ->
-    'non_positive_quantity'; amount beyond the value column ->
-    'value_too_large'. Accepted rows are valued exactly at the current price. Keeps ``declared_at`` for day-level monitoring.
+    See ``judge_declarations`` for the checks.
     """
     decl = drop_copies(declarations, "decl_id")
     offered = products.where(F.col("active") == 1).select(
         F.col("id").alias("_p_id"), F.col("unit_price").alias("_price")
     )
-    joined = decl.join(offered, decl["product_id"] == offered["_p_id"], "left")
+    return judge_declarations(decl.join(offered, decl["product_id"] == offered["_p_id"], "left")).drop("unit_price")
+
+
+def judge_declarations(priced: DataFrame) -> DataFrame:
+    """Status and accepted values of declarations that are joined to the catalogue.
+
+    ``_p_id`` is the offered product, null when there is none, and ``_price`` its
+    price. Checks, first failure wins: no product -> 'unknown_product'; quantity
+    not a finite decimal number (comma or dot) -> 'bad_quantity'; product not
+    offered -> 'unknown_product'; quantity <= 0 -> 'non_positive_quantity';
+    amount beyond the value column -> 'value_too_large'. Accepted rows are valued
+    exactly. Keeps ``declared_at`` for day-level monitoring and ``unit_price``.
+    """
     qty_text = normalized_number_text("quantity_text")
     status = (
         F.when(F.col("product_id").isNull(), "unknown_product")
@@ -76,7 +84,7 @@ def validate_declarations(declarations: DataFrame, products: DataFrame) -> DataF
     ok = F.col("status") == "ok"
     motive = F.trim("motive")
     return (
-        joined.withColumn("_value", declared_value(qty_text, F.col("_price")))
+        priced.withColumn("_value", declared_value(qty_text, F.col("_price")))
         .withColumn("status", status)
         .select(
             "decl_id",
@@ -95,6 +103,7 @@ def validate_declarations(declarations: DataFrame, products: DataFrame) -> DataF
             F.trim("comment").alias("comment"),
             F.col("declared_at").alias("created_at"),
             "declared_at",
+            F.when(ok, F.col("_price")).alias("unit_price"),
         )
     )
 

@@ -219,7 +219,7 @@ def _horizon_sums(as_of: dt.date) -> list[Column]:
         "month_total": first_of_month(as_of),
     }
     return [
-        F.sum(F.when(day >= F.lit(anchor), money("value"))).cast("double").alias(name)
+        money_sum(F.when(day >= F.lit(anchor), F.col("value"))).alias(name)
         for name, anchor in anchors.items()
     ]
 

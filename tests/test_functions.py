@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from forecourt.functions import dates, numbers
@@ -86,3 +87,27 @@ def test_wall_clock_rules_ignore_session_zone(spark):
         assert row["eq"] and row["s"] == 7200
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize(("quantity", "price", "value"), [
+    ("3", 1.85, "5.55"), ("0.0049999999999", 1.0, "0.00"), ("0.005", 1.0, "0.01"), ("1.005", 1.0, "1.01"),
+    ("0." + "0016" + "6" * 40 + "7", 3.0, "0.01"), ("0." + "0016" + "6" * 40, 3.0, "0.00"),
+    ("1e2", 0.125, "12.50"), ("12.5E-1", 2.0, "2.50"), ("1e-999999999999", 9.0, "0.00"), ("5e-3", 1.0, "0.01"),
+    ("0" * 30 + "2.5", 2.0, "5.00"), ("1e11", 9.99, "999000000000.00"), ("1e11", 10.0, None), ("1e999999999999", 1.0, None),
+    ("1e999999999999", 0.0, "0.00"), ("123456789012345.5", 0.001, "123456789012.35"), (".5", 0.01, "0.01"), ("3.", 2.0, "6.00"),
+    ("٣", 2.0, "6.00"), ("9999999999999999", 0.00005, "500000000000.00"),
+])
+def test_declared_values_are_rounded_once(spark, quantity, price, value):
+    from forecourt.functions.numbers import declared_value
+
+    row = spark.createDataFrame([(quantity, price)], "q string, p double").select(declared_value("q", F.col("p"))).first()
+    assert (None if row[0] is None else str(row[0])) == value
+
+
+def test_totals_leave_no_amount_out(spark):
+    from forecourt.functions.numbers import money_sum
+
+    frame = spark.createDataFrame([(5.0,), (1e12,), (2e13,), (0.01,), (None,)], "v double")
+    assert frame.agg(money_sum("v")).first()[0] == 21_000_000_000_005.01
+    assert frame.union(spark.createDataFrame([(1e30,)], "v double")).agg(money_sum("v")).first()[0] == 1e30 + 2.1e13
+    assert frame.where("v is null").agg(money_sum("v")).first()[0] is None
