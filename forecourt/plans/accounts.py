@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.labels import role_label, status_label
 from forecourt.operators.fold import first_per_key, latest_per_key
+from forecourt.operators.ordered_changes import IN_ORDER, OK, KeepOne, apply_in_order
 from forecourt.operators.sequence import positions
 from forecourt.sources.tables import StationTables
 from forecourt.vocabulary import ROLE_ADMIN, ROLE_EMPLOYEE
@@ -172,7 +173,7 @@ GROUP BY c.change_id
 USER_VALUES = ("name", "email", "role", "active")
 
 
-def decide_user_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
+def decide_user_changes(users: DataFrame, changes: DataFrame, in_order: int = IN_ORDER) -> DataFrame:
     """Every account change with its status, decided in (changed_at, change_id) order.
 
     Refusals: 'bad_role' (trimmed role not one of the three), 'unknown_user'
@@ -181,7 +182,6 @@ def decide_user_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
     trimmed email is held by another account at that moment).
     """
     from forecourt.operators.ids import with_target_ids
-    from forecourt.operators.ordered_changes import OK, admins_before, apply_in_order
     from forecourt.vocabulary import ROLES
 
     staged = with_target_ids(changes, users, "user_id")
@@ -200,24 +200,10 @@ def decide_user_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(~F.coalesce(F.col("_new_role").isin(*ROLES), F.lit(False)), F.lit("bad_role"))
         .when(F.col("user_id").isNotNull() & ~F.col("_known"), F.lit("unknown_user"))
     )
-    base_admins = users.where(
-        (F.col("role") == ROLE_ADMIN) & (F.col("active") == 1)
-    ).count()
-
-    def last_admin(df: DataFrame) -> DataFrame:
-        was_admin = (F.col("_prev_role") == ROLE_ADMIN) & (F.col("_prev_active") == 1)
-        is_admin = (F.col("_new_role") == ROLE_ADMIN) & (F.col("_new_active") == 1)
-        counted = admins_before(df, base_admins, is_admin, was_admin)
-        refuse = F.col("_known") & F.coalesce(was_admin, F.lit(False)) & ~F.coalesce(
-            is_admin, F.lit(False)
-        ) & (F.col("_admins_before") <= 1)
-        return counted.withColumn("_guard", F.when(refuse, F.lit("last_admin"))).drop(
-            "_admins_before"
-        )
-
-    decided = apply_in_order(
-        users, staged, "email", USER_VALUES, local, "duplicate_email", guard=last_admin
+    active_admin = KeepOne(
+        lambda prefix: (F.col(f"{prefix}role") == ROLE_ADMIN) & (F.col(f"{prefix}active") == 1), "last_admin"
     )
+    decided = apply_in_order(users, staged, "email", USER_VALUES, local, "duplicate_email", active_admin, in_order)
     ok = F.col("status") == OK
     return decided.select(
         "change_id", "status", "changed_at",

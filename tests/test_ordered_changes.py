@@ -144,3 +144,31 @@ def test_written_snapshots(spark, small_dir, tmp_path):
     CA.write_product_changes(spark, small_dir, str(tmp_path / "products"))
     products = spark.read.parquet(str(tmp_path / "products" / "products"))
     assert products.select("name").distinct().count() == products.count()
+
+
+USER_TABLE = "id bigint, name string, email string, role string, active int, created_at timestamp_ntz"
+USER_FEED = (
+    "change_id bigint, user_id bigint, name string, email string, role string, active int, changed_at timestamp_ntz"
+)
+
+
+def test_long_chain_of_edits_that_wait_for_each_other(spark):
+    import datetime as dt
+
+    # Made-up accounts: each edit wants the address that the account after it still
+    # holds, twice over; only the last account moves away, so that all second tries work.
+    at = lambda i: dt.datetime(2025, 2, 1) + dt.timedelta(minutes=i)
+    users = [(i, f"u{i}", f"u{i}@x", "admin" if i == 0 else "employe", 1, at(0)) for i in range(60)]
+    first = [(i, i, f"u{i}", f"u{i + 1}@x", "employe", 1, at(i)) for i in range(59)]
+    second = [(1000 - i, i, f"u{i}", f"u{i + 1}@x", "manager", 1, at(1000 - i)) for i in range(60)]
+    rows = spark.createDataFrame(users, USER_TABLE), spark.createDataFrame(first + second, USER_FEED)
+    want = sequential_user_changes(*([r.asDict() for r in frame.collect()] for frame in rows))
+    got = {r.change_id: r.status for r in AC.decide_user_changes(*rows).collect()}
+    assert got == {key: status for key, (status, *_) in want.items()}
+    assert sum(status == "ok" for status in got.values()) == 59
+
+
+def test_rounds_agree_with_one_task(spark, odd_dir):
+    t = StationTables(spark, odd_dir)
+    one, rounds = (AC.decide_user_changes(t.users, t.user_changes, limit) for limit in (10**6, 0))
+    assert sorted(map(str, one.collect())) == sorted(map(str, rounds.collect()))
