@@ -1,54 +1,30 @@
-"""Operational check-lists built from the training modules.
+"""Operational check-lists: sections with their lines in a fixed order.
 
-Each active training module is a check-list section: its slug is derived
-from the title (lower-cased, runs of non-alphanumeric characters turned into
-'-', suffixed with the module id so slugs stay unique), its items are the
-non-empty lines of the module content in their written order. Whole
-contents are split; nothing is truncated. Sections keep the catalogue's
-fixed order (sort order, then id).
-
-Splitting and numbering items are per-row array operations (``split``,
-``filter``, ``posexplode``): no shuffle, and no group is gathered.
+Sections are ordered by position, then id. Lines are kept as written, repeated
+ones included. Numbering lines is a per-row array operation: no shuffle, and no
+group is gathered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.sequence import positions
 from forecourt.sources.tables import StationTables
 
 
-def slug(title: Column, module_id: Column) -> Column:
-    base = F.regexp_replace(F.lower(F.trim(title)), r"[^\p{L}\p{N}]+", "-")
-    base = F.regexp_replace(base, r"^-+|-+$", "")
-    return F.concat_ws("-", F.when(base != "", base), module_id.cast("string"))
-
-
-def item_lines(content: Column) -> Column:
-    """Non-empty trimmed lines of a text, in order."""
-    lines = F.transform(F.split(F.coalesce(content, F.lit("")), r"\r?\n"), lambda x: F.trim(x))
-    return F.filter(lines, lambda x: x != "")
-
-
-def sections(modules: DataFrame) -> DataFrame:
-    """One row per section: slug, title, description, items array, position."""
-    active = modules.where(F.col("active") == 1).select(
-        "id", "sort_order",
-        slug(F.col("title"), F.col("id")).alias("slug"),
-        F.trim("title").alias("title"),
-        "description",
-        item_lines(F.col("content")).alias("items"),
-    )
-    return positions(active, ["sort_order", "id"])
+def sections(checklists: DataFrame) -> DataFrame:
+    """Sections numbered in their fixed order (``position`` from 1)."""
+    return positions(checklists.withColumnRenamed("position", "_place"), ["_place", "id"]).drop("_place")
 
 
 def checklist_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check-list sections with slug, title, description and item count."""
     t = StationTables(spark, data_dir)
-    return sections(t.training_modules).select(
-        "position", "slug", "title", "description", F.size("items").alias("item_count")
+    return sections(t.checklists).select(
+        "position", "slug", "title", "description",
+        F.coalesce(F.array_size("items"), F.lit(0)).alias("item_count"),
     )
 
 
@@ -61,49 +37,34 @@ def flat_items(section_rows: DataFrame) -> DataFrame:
     )
 
 
-def checklist_items(
-    spark: SparkSession, data_dir: str, section_slug: str | None = None
-) -> DataFrame:
-    """Items of one section chosen by slug (the first section by default).
+def checklist_items(spark: SparkSession, data_dir: str, section_slug: str | None = None) -> DataFrame:
+    """Items of one section chosen by its exact slug (the first section by default).
 
     An unknown slug gives no rows.
     """
     t = StationTables(spark, data_dir)
-    rows = sections(t.training_modules)
-    chosen = (
-        rows.where(F.col("slug") == F.lit(section_slug))
-        if section_slug is not None
-        else rows.where(F.col("position") == 1)
-    )
+    if section_slug is not None:
+        chosen = t.checklists.where(F.col("slug") == F.lit(section_slug))
+    else:
+        chosen = t.checklists.orderBy("position", "id").limit(1)
     return flat_items(chosen).select("slug", "item_position", "item")
 
 
 def checklist_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every section, one row each, with section and position."""
     t = StationTables(spark, data_dir)
-    return flat_items(sections(t.training_modules))
-
-
-CHECKLIST_SECTIONS_BASE_SQL = r"""
-SELECT row_number() OVER (ORDER BY sort_order, id) AS position,
-       concat_ws('-', nullif(regexp_replace(regexp_replace(lower(trim(title)),
-                 '[^\p{L}\p{N}]+', '-', 'g'), '^-+|-+$', '', 'g'), ''),
-                 CAST(id AS VARCHAR)) AS slug,
-       trim(title) AS title, description,
-       list_filter(list_transform(regexp_split_to_array(coalesce(content, ''), '\r?\n'),
-                                  lambda x: trim(x)), lambda x: x <> '') AS items
-FROM training_modules WHERE active = 1
-"""
+    return flat_items(sections(t.checklists))
+
 
-CHECKLIST_SECTIONS_SQL = f"""
-SELECT position, slug, title, description, CAST(len(items) AS INTEGER) AS item_count
-FROM ({CHECKLIST_SECTIONS_BASE_SQL}) s
+CHECKLIST_SECTIONS_SQL = """
+SELECT row_number() OVER (ORDER BY position, id) AS position, slug, title, description,
+       CAST(len(items) AS INTEGER) AS item_count
+FROM checklists
 """
 
-CHECKLIST_FLAT_SQL = f"""
-SELECT position AS section_position, slug, title, CAST(i AS INTEGER) AS item_position,
-       items[i] AS item
-FROM ({CHECKLIST_SECTIONS_BASE_SQL}) s, range(1, len(items) + 1) r(i)
+CHECKLIST_FLAT_SQL = """
+SELECT s.number AS section_position, s.slug, s.title, CAST(i AS INTEGER) AS item_position, s.items[i] AS item
+FROM (SELECT *, row_number() OVER (ORDER BY position, id) AS number FROM checklists) s, range(1, len(s.items) + 1) r(i)
 """
 
 CHECKLIST_ITEMS_SQL = f"""

@@ -32,6 +32,7 @@ from forecourt.functions.numbers import (
 )
 from forecourt.operators.fold import latest_per_key
 from forecourt.operators.pairs import attach_scalars
+from forecourt.operators.sequence import carry_last
 from forecourt.operators.scope import scoped_rows, scoped_totals, split_viewers
 from forecourt.plans import calendar
 from forecourt.plans.sqlparts import ENRICHED_LOSSES, iso_day as iso_day_sql
@@ -536,3 +537,56 @@ SELECT motive, CAST(count(*) AS BIGINT) AS rows FROM losses
 WHERE motive NOT IN ('Péremption', 'Casse', 'Vol', 'Autre')
 GROUP BY motive
 """
+
+
+# --------------------------------------------------------------------------
+# repeated submissions
+
+ALIKE = ("product_id", "quantity", "motive", "loss_date", "user_id", "value", "comment")
+
+
+def double_losses(rows: DataFrame, gap_seconds: int = 60) -> DataFrame:
+    """Losses that repeat the one before them: ``id, kept_id, user_id, value``.
+
+    Losses are alike when all columns of ``ALIKE`` are equal. In order of
+    (created_at, id), an alike loss created at most ``gap_seconds`` after the one
+    before it belongs to the same submission; ``kept_id`` is the first loss of it.
+    Losses without an alike one are left out before anything is sorted. The rest
+    is compared over sorted blocks, so very many alike losses are spread over
+    several tasks. Alike columns are compared by a 128-bit check sum.
+    """
+    parts = [p for c in ALIKE for p in (F.col(c), F.col(c).isNull())]
+    keyed = rows.select("id", "user_id", "value", "created_at", F.xxhash64(*parts).alias("_a"), F.xxhash64(F.lit(1), *reversed(parts)).alias("_b"))
+    repeated = keyed.groupBy("_a", "_b").count().where("count > 1").select("_a", "_b")
+    order = ["created_at", "id"]
+    before = carry_last(keyed.join(repeated, ["_a", "_b"], "left_semi"), ["_a", "_b"], order, "created_at", "_before", False)
+    # Whole and broken seconds count: a gap of 60.5 seconds is too long.
+    joins = F.coalesce(F.timestamp_diff("MICROSECOND", F.col("_before"), F.col("created_at")) <= gap_seconds * 1_000_000, F.lit(False))
+    first = before.withColumn("_first", F.when(~joins, F.col("id")))
+    return carry_last(first, ["_a", "_b"], order, "_first", "kept_id").where("_first is null").select(
+        "id", "kept_id", "user_id", "value"
+    )
+
+
+def drop_double_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Losses stored twice by a repeated submission, with the one to keep."""
+    return double_losses(StationTables(spark, data_dir).losses)
+
+
+def write_losses_once(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the losses table without what repeated submissions added."""
+    rows = StationTables(spark, data_dir).losses
+    rows.join(double_losses(rows).select("id"), "id", "left_anti").select(rows.columns).write.parquet(path)
+
+
+DROP_DOUBLE_LOSSES_SQL = f"""
+WITH a AS (
+  SELECT *, coalesce(date_diff('microsecond', lag(created_at) OVER w, created_at) <= 60000000, false) AS again
+  FROM losses WINDOW w AS (PARTITION BY {', '.join(ALIKE)} ORDER BY created_at, id)),
+b AS (
+  SELECT *, last_value(CASE WHEN NOT again THEN id END IGNORE NULLS)
+              OVER (PARTITION BY {', '.join(ALIKE)} ORDER BY created_at, id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS kept_id
+  FROM a)
+SELECT id, kept_id, user_id, value FROM b WHERE again
+"""

@@ -7,7 +7,7 @@ is Spark's distributed range-partitioned sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,19 +19,9 @@ def order_tasks(tasks: DataFrame, id_col: str = "task_id") -> DataFrame:
     return tasks.orderBy(*cols)
 
 
-def order_attendance(rows: DataFrame) -> DataFrame:
-    """Attendance newest first: created_at, then event id, descending."""
-    return rows.orderBy(F.col("created_at").desc(), F.col("event_id").desc())
-
-
-def order_users(users: DataFrame, mode: str = "name") -> DataFrame:
-    """'name': by name; 'role': by role, name; 'admin': active first, role, name."""
-    keys = {
-        "name": [F.col("name")],
-        "role": [F.col("role"), F.col("name")],
-        "admin": [F.col("active").desc(), F.col("role"), F.col("name")],
-    }[mode]
-    return users.orderBy(*keys, F.col("id"))
+def newest_attendance_first() -> list[Column]:
+    """Order of attendance records: by created_at, then event id, descending."""
+    return [F.col("created_at").desc(), F.col("event_id").desc()]
 
 
 def order_completions(rows: DataFrame) -> DataFrame:
@@ -41,14 +31,6 @@ def order_completions(rows: DataFrame) -> DataFrame:
     )
 
 
-def order_products(products: DataFrame, mode: str = "catalogue") -> DataFrame:
-    """'catalogue': category, name; 'admin': active first, category, name."""
-    keys = [F.col("category"), F.col("name")]
-    if mode == "admin":
-        keys = [F.col("active").desc(), *keys]
-    return products.orderBy(*keys, F.col("id"))
-
-
 def order_losses(rows: DataFrame, report: bool = False) -> DataFrame:
     """Losses newest first: day (and creation time outside reports), then id."""
     day = "loss_day" if report else "loss_date"

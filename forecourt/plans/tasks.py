@@ -15,9 +15,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import week_start
 from forecourt.functions.numbers import percent
 from forecourt.functions.times import due_parsed, due_seconds, hhmm, seconds_of, wall_clock
+from forecourt.functions.typed import typed
+from forecourt.operators.fold import latest_per_key
 from forecourt.operators.ids import with_target_ids
+from forecourt.operators.ordered_changes import OK
 from forecourt.operators.pairs import attach_scalars, replicated_pairs
 from forecourt.operators.sequence import positions
 from forecourt.plans import calendar
@@ -30,6 +34,8 @@ from forecourt.vocabulary import (
     ALERT_LATE_TASKS,
     ALERT_LOSS_FOLLOW_UP,
     ALERT_NO_LATE_TASK,
+    DEFAULT_DUE_TIME,
+    DEFAULT_FREQUENCY,
     ROLE_EMPLOYEE,
     STATE_DONE,
     STATE_LATE,
@@ -523,95 +529,104 @@ def deactivate(tasks: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def deactivate_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Soft-delete the tasks assigned to closed accounts; keep every row.
+    """Task table after the requests to retire tasks; every row is kept.
 
-    Tasks whose responsible account exists but is inactive (or missing) can
-    no longer be done by their owner; they are deactivated.
+    Requests without id or for unknown or inactive tasks change nothing.
     """
     t = StationTables(spark, data_dir)
-    open_accounts = t.users.where(F.col("active") == 1).select(F.col("id").alias("_u"))
-    owned = t.tasks.where(F.col("responsible_user_id").isNotNull())
-    stale = owned.join(open_accounts, owned["responsible_user_id"] == open_accounts["_u"], "left_anti")
-    return deactivate(t.tasks, stale.select("id"))
+    return deactivate(t.tasks, t.task_deactivations.select(F.col("task_id").alias("id")))
 
 
 DEACTIVATE_TASKS_SQL = """
 SELECT t.id, t.title, t.description, t.frequency, t.responsible_user_id, t.due_time, t.created_by,
-       CAST(CASE WHEN t.responsible_user_id IS NOT NULL AND NOT EXISTS
-                   (SELECT 1 FROM users u WHERE u.id = t.responsible_user_id AND u.active = 1)
+       CAST(CASE WHEN EXISTS (SELECT 1 FROM task_deactivations d WHERE d.task_id = t.id)
                  THEN 0 ELSE t.active END AS INTEGER) AS active,
        t.created_at
 FROM tasks t
 """
 
 
-def apply_task_changes(
-    tasks: DataFrame, users: DataFrame, changes: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Apply task creations and edits; returns (tasks snapshot, refused changes).
+TASK_VALUES = ("title", "description", "frequency", "responsible_user_id", "due_time")
 
-    ``changes`` has change_id, task_id (null = create), title, description,
-    frequency, responsible_text, due_time, changed_at, changed_by. Rules: a
-    blank title is refused; blank frequency means 'Quotidienne'; blank due
-    time means 18:00; blank responsible means the whole team (null); an
-    owner that is not a known account is refused; an edit of an unknown
-    task is refused. The last accepted change per task wins.
+
+def decide_task_changes(tasks: DataFrame, users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each task creation or edit with its status and the values it sets.
+
+    Texts lose the white space around them. A field that wasn't sent (null) takes
+    its default: frequency 'Quotidienne', due time 18:00, which an empty due time
+    means too; no owner means the whole team. Refusals: 'missing_title',
+    'unknown_owner', 'unknown_task'. Created tasks get new ids.
     """
-    from forecourt.operators.fold import latest_per_key
-    from forecourt.vocabulary import DEFAULT_DUE_TIME, DEFAULT_FREQUENCY
-
-    def blank(c: str) -> Column:
-        return F.coalesce(F.trim(F.col(c)) == "", F.lit(True))
-
-    owner_text = F.trim("responsible_text")
-    owner = F.when(blank("responsible_text"), F.lit(None).cast("bigint")).otherwise(
-        owner_text.try_cast("bigint")
-    )
-    known_users = users.select(F.col("id").alias("_known_user"))
-    known_tasks = tasks.select(F.col("id").alias("_known_task"))
-    staged = (
-        changes.withColumn("_owner", owner)
-        .join(known_users, F.col("_owner") == F.col("_known_user"), "left")
-        .join(known_tasks, F.col("task_id") == F.col("_known_task"), "left")
-    )
-    reason = (
-        F.when(blank("title"), "missing_title")
-        .when(~blank("responsible_text") & F.col("_known_user").isNull(), "unknown_owner")
-        .when(F.col("task_id").isNotNull() & F.col("_known_task").isNull(), "unknown_task")
-    )
-    staged = staged.withColumn("reason", reason)
-    refused = staged.where(F.col("reason").isNotNull()).select("change_id", "task_id", "reason")
-    ok = staged.where(F.col("reason").isNull())
-    ok = with_target_ids(ok, tasks, "task_id", "_target_id")
-    rows = ok.select(
-        F.col("_target_id").alias("id"),
-        F.trim("title").alias("title"),
-        F.coalesce(F.col("description"), F.lit("")).alias("description"),
-        F.when(blank("frequency"), F.lit(DEFAULT_FREQUENCY)).otherwise(F.trim("frequency")).alias("frequency"),
-        F.col("_owner").alias("responsible_user_id"),
-        F.when(blank("due_time"), F.lit(DEFAULT_DUE_TIME)).otherwise(F.trim("due_time")).alias("due_time"),
-        F.col("changed_by").cast("bigint").alias("created_by"),
-        F.lit(1).cast("int").alias("active"),
-        F.col("changed_at").alias("created_at"),
-        "changed_at",
-        "change_id",
-    )
-    current = tasks.select(
-        *tasks.columns,
-        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-        F.lit(None).cast("bigint").alias("change_id"),
-    )
-    merged = latest_per_key(
-        current.unionByName(rows), ["id"], ["changed_at", "change_id"],
-        [c for c in tasks.columns if c != "id"],
-    )
-    # An edit changes neither who created a task and when, nor whether it is active.
-    fixed = ("created_by", "created_at", "active")
-    originals = tasks.select(F.col("id").alias("_orig_id"), *(F.col(c).alias(f"_orig_{c}") for c in fixed))
-    known = F.col("_orig_id").isNotNull()
-    snapshot = merged.join(originals, merged["id"] == originals["_orig_id"], "left").select(
-        *[F.when(known, F.col(f"_orig_{c}")).otherwise(F.col(c)).alias(c) if c in fixed else F.col(c)
-          for c in tasks.columns]
-    )
-    return snapshot, refused
+    owners = users.select(F.col("id").alias("_owner")).distinct()
+    known = tasks.select(F.col("id").alias("_task")).distinct()
+    staged = changes.join(owners, F.col("responsible_user_id") == F.col("_owner"), "left").join(
+        known, F.col("task_id") == F.col("_task"), "left"
+    )
+    due_time = typed("due_time")
+    status = (
+        F.when(F.coalesce(typed("title"), F.lit("")) == "", "missing_title")
+        .when(F.col("responsible_user_id").isNotNull() & F.col("_owner").isNull(), "unknown_owner")
+        .when(F.col("task_id").isNotNull() & F.col("_task").isNull(), "unknown_task").otherwise(OK)
+    )
+    staged = staged.withColumn("status", status).select(
+        "change_id", "changed_at", "status", "task_id", F.col("task_id").isNotNull().alias("is_edit"),
+        typed("title").alias("title"), F.coalesce(typed("description"), F.lit("")).alias("description"),
+        F.coalesce(typed("frequency"), F.lit(DEFAULT_FREQUENCY)).alias("frequency"), "responsible_user_id",
+        F.when(due_time != "", due_time).otherwise(F.lit(DEFAULT_DUE_TIME)).alias("due_time"), "changed_by",
+    )
+    accepted = with_target_ids(staged.where(F.col("status") == OK), tasks, "task_id")
+    accepted = accepted.withColumn("task_id", F.col("_target")).drop("_target")
+    return accepted.unionByName(staged.where(F.col("status") != OK))
+
 
+def tasks_after_changes(tasks: DataFrame, decided: DataFrame) -> DataFrame:
+    """Task table after the accepted changes; the last one of a task counts.
+
+    An edit changes neither who created a task and when, nor whether it is active.
+    """
+    last = latest_per_key(
+        decided.where(F.col("status") == OK), ["task_id"], ["changed_at", "change_id"], [*TASK_VALUES, "changed_by"]
+    ).select(
+        F.col("task_id").alias("id"), *[F.col(c).alias(f"_new_{c}") for c in TASK_VALUES],
+        F.col("changed_by").alias("_by"), F.col("changed_at").alias("_at"), F.lit(True).alias("_changed"),
+    )
+    created = {"created_by": "_by", "created_at": "_at"}
+    is_new = F.col("_stored").isNull()
+    return tasks.withColumn("_stored", F.lit(True)).join(last, "id", "full").select(
+        *[
+            F.when(F.col("_changed"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in TASK_VALUES
+            else F.when(is_new, F.col(created[c])).otherwise(F.col(c)).alias(c) if c in created
+            else F.when(is_new, 1).otherwise(F.col(c)).cast("int").alias(c) if c == "active"
+            else F.col(c)
+            for c in tasks.columns
+        ]
+    )
+
+
+def apply_task_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task table after the creations and edits of the feed."""
+    t = StationTables(spark, data_dir)
+    return tasks_after_changes(t.tasks, decide_task_changes(t.tasks, t.users, t.task_changes))
+
+
+def task_punctuality_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and week: tasks done, done after their due time, and how many different ones."""
+    t = StationTables(spark, data_dir)
+    due = t.tasks.select(F.col("id").alias("task_id"), due_seconds("due_time").alias("_due"))
+    done = completions_table(t.completion_events, t.tasks, t.users).join(due, "task_id")
+    at = F.col("completed_at")
+    second = F.hour(at) * 3600 + F.minute(at) * 60 + F.extract(F.lit("SECOND"), at).cast("double")
+    return done.groupBy("user_id", week_start("completion_date").alias("week_start")).agg(
+        F.count("*").alias("completions"), F.count(F.when(second > F.col("_due"), 1)).alias("late"),
+        F.countDistinct("task_id").alias("tasks"),
+    )
+
+
+TASK_PUNCTUALITY_BY_WEEK_SQL = f"""
+SELECT c.user_id, CAST(date_trunc('week', c.completion_date) AS DATE) AS week_start,
+       CAST(count(*) AS BIGINT) AS completions, CAST(count(DISTINCT c.task_id) AS BIGINT) AS tasks,
+       CAST(count(CASE WHEN date_diff('microsecond', date_trunc('day', c.completed_at), c.completed_at)
+                            > 1000000 * {due_seconds_sql('t.due_time')} THEN 1 END) AS BIGINT) AS late
+FROM ({APPLY_TASK_COMPLETIONS_SQL}) c JOIN tasks t ON t.id = c.task_id
+GROUP BY 1, 2
+"""

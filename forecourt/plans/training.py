@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.typed import typed
 from forecourt.operators.fold import latest_per_key
 from forecourt.operators.ids import with_target_ids
 from forecourt.operators.ordered_changes import OK, apply_in_order
@@ -29,6 +30,7 @@ from forecourt.plans.intake import (
 )
 from forecourt.sources.tables import StationTables
 from forecourt.vocabulary import (
+    QUIZ_OPTIONS,
     ROLE_EMPLOYEE,
     START_PERCENT_BY_SORT_ORDER,
     SUPERVISOR_ROLES,
@@ -358,31 +360,55 @@ MODULE_VALUES = ("title", "description", "content", "sort_order", "active")
 QUIZ_VALUES = ("question", "option_a", "option_b", "option_c", "correct_option", "active")
 
 
-def save_module_changes(
-    modules: DataFrame, quizzes: DataFrame, changes: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Upsert modules with their quiz; returns (modules, quizzes) snapshots.
+def decide_module_changes(modules: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each module edit with its status, decided in (changed_at, change_id) order.
 
     ``changes`` has change_id, module_id (null = new module), title,
     description, content, sort_order, active, question, option_a..c,
-    correct_option, changed_at. A change of an unknown module has no effect,
-    nor has one whose title is another module's at that moment; of the others
-    the last one per module wins. It rewrites *all* quizzes of the module, which
-    are active when the module is; a module without a quiz gets one. New ids
-    follow the largest module and quiz ids.
+    correct_option, changed_at. Texts lose the white space around them; a sort
+    order that wasn't sent (null) is 0, an answer that wasn't sent 'A'. Refusals:
+    'unknown_module', 'bad_answer' (none of A, B and C) and 'title_clash' (the
+    title is another module's at that moment). Returns ``_target``, the module's
+    id, and the values as ``_new_<column>``.
     """
+    texts = ("title", "description", "content", "question", "option_a", "option_b", "option_c")
     values = tuple(dict.fromkeys(MODULE_VALUES + QUIZ_VALUES))
+    sent = changes.withColumns({c: F.coalesce(typed(c), F.lit("")) for c in texts} | {
+        "sort_order": F.coalesce("sort_order", F.lit(0)),
+        "active": F.coalesce((F.col("active") == 1).cast("int"), F.lit(0)),
+        "correct_option": F.coalesce(typed("correct_option"), F.lit("A")),
+    })
     known = modules.select(F.col("id").alias("_k_id")).distinct()
-    applicable = changes.join(known, changes["module_id"] == known["_k_id"], "left").where(
-        F.col("module_id").isNull() | F.col("_k_id").isNotNull()
-    ).drop("_k_id")
-    staged = with_target_ids(applicable, modules, "module_id").select(
-        "change_id", "changed_at", "_target", F.col("module_id").isNotNull().alias("_known"),
+    found = sent.join(known, sent["module_id"] == known["_k_id"], "left")
+    unknown = F.col("module_id").isNotNull() & F.col("_k_id").isNull()
+    staged = with_target_ids(found.where(~unknown), modules, "module_id").unionByName(
+        found.where(unknown).withColumn("_target", F.col("module_id"))
+    ).select(
+        "change_id", "changed_at", "_target", F.col("_k_id").isNotNull().alias("_known"), "module_id",
         *[F.col(c).alias(f"_new_{c}") for c in values],
     )
-    decided = apply_in_order(
-        modules, staged, "title", ["title"], F.lit(None).cast("string"), "title_clash"
+    local = F.when(F.col("module_id").isNotNull() & ~F.col("_known"), "unknown_module").when(
+        ~F.col("_new_correct_option").isin(*QUIZ_OPTIONS), "bad_answer"
     )
+    return apply_in_order(modules, staged, "title", ["title"], local, "title_clash")
+
+
+def save_module_changes(
+    modules: DataFrame, quizzes: DataFrame, changes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Upsert modules with their quiz; returns (modules, quizzes) snapshots.
+
+    Of the edits that ``decide_module_changes`` accepts the last one per module
+    wins. It rewrites *all* quizzes of the module, which are active when the module
+    is; a module without a quiz gets one. New ids follow the largest module and
+    quiz ids.
+    """
+    return modules_after_changes(modules, quizzes, decide_module_changes(modules, changes))
+
+
+def modules_after_changes(modules: DataFrame, quizzes: DataFrame, decided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Modules and quizzes after the accepted edits, as ``save_module_changes`` returns them."""
+    values = tuple(dict.fromkeys(MODULE_VALUES + QUIZ_VALUES))
     last = latest_per_key(
         decided.where(F.col("status") == OK), ["_target"], ["changed_at", "change_id"],
         [f"_new_{c}" for c in values],
@@ -415,6 +441,20 @@ def save_module_changes(
     return saved_modules, saved_quizzes
 
 
+def save_modules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modules with their quizzes after the module edits, one row for each quiz."""
+    t = StationTables(spark, data_dir)
+    modules, quizzes = save_module_changes(t.training_modules, t.training_quizzes, t.module_changes)
+    quizzes = quizzes.select(
+        F.col("module_id").alias("_module"), F.col("id").alias("quiz_id"), "question", "correct_option",
+        F.col("active").alias("quiz_active"),
+    )
+    return modules.join(quizzes, modules["id"] == quizzes["_module"], "left").select(
+        F.col("id").alias("module_id"), "title", "sort_order", "active", "quiz_id", "question", "correct_option",
+        "quiz_active",
+    )
+
+
 def add_starting_progress(spark: SparkSession, data_dir: str, progress_path: str) -> None:
     """Append a starting row to the progress table where a pair has none yet."""
     t = StationTables(spark, data_dir)

@@ -72,6 +72,26 @@ SCHEMAS: dict[str, T.StructType] = {
 
 STATION_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Later edit feeds and the check-lists.
+SCHEMAS |= {
+    "task_changes": _schema(
+        ("change_id", _L), ("task_id", _L), ("title", _S), ("description", _S), ("frequency", _S),
+        ("responsible_user_id", _L), ("due_time", _S), ("changed_by", _L), ("changed_at", _TS),
+    ),
+    "task_deactivations": _schema(
+        ("request_id", _L), ("task_id", _L), ("requested_by", _L), ("requested_at", _TS),
+    ),
+    "module_changes": _schema(
+        ("change_id", _L), ("module_id", _L), ("title", _S), ("description", _S), ("content", _S),
+        ("sort_order", _I), ("active", _I), ("question", _S), ("option_a", _S), ("option_b", _S),
+        ("option_c", _S), ("correct_option", _S), ("changed_at", _TS),
+    ),
+    "checklists": _schema(
+        ("id", _L), ("position", _I), ("slug", _S), ("title", _S), ("description", _S),
+        ("items", T.ArrayType(_S)),
+    ),
+}
+
 # Schemas of the tables the jobs produce.
 ATTENDANCE_SCHEMA = _schema(
     ("event_id", _L), ("user_id", _L), ("event_type", _S),

@@ -66,3 +66,6 @@ LOSS_EXPORT_HEADERS = (
     ("declare_par", "Déclaré par"),
     ("commentaire", "Commentaire"),
 )
+
+# Attendance export, likewise.
+ATTENDANCE_EXPORT_HEADERS = (("date", "Date"), ("heure", "Heure"), ("employe", "Employé"), ("type", "Type"))

@@ -16,7 +16,7 @@ from forecourt.session import build_session
 TABLES = (
     "users", "products", "tasks", "losses", "loss_declarations", "clock_events",
     "completion_events", "training_modules", "training_quizzes", "quiz_attempts",
-    "user_changes", "product_changes",
+    "user_changes", "product_changes", "task_changes", "task_deactivations", "module_changes", "checklists",
 )
 
 

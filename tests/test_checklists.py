@@ -1,30 +1,15 @@
 from __future__ import annotations
 
 from forecourt.plans import checklists as C
-from forecourt.sources.tables import StationTables
 
 
-def test_checklists_against_plain_python(spark, odd_dir):
-    t = StationTables(spark, odd_dir)
-    modules = sorted(
-        (r for r in t.training_modules.collect() if r["active"] == 1),
-        key=lambda r: (r["sort_order"], r["id"]),
-    )
-    expected_items = []
-    for pos, m in enumerate(modules, start=1):
-        lines = [x.strip(" ") for x in (m["content"] or "").replace("\r\n", "\n").split("\n")]
-        lines = [x for x in lines if x != ""]
-        for i, line in enumerate(lines, start=1):
-            expected_items.append((pos, i, line))
+def test_items_of_a_section_are_found_by_exact_slug(spark, odd_dir):
+    rows = {r["slug"]: r for r in C.checklist_sections(spark, odd_dir).collect()}
     flat = C.checklist_flat(spark, odd_dir).collect()
-    got = sorted((r["section_position"], r["item_position"], r["item"]) for r in flat)
-    assert got == sorted(expected_items)
-    sections = {r["position"]: r for r in C.checklist_sections(spark, odd_dir).collect()}
-    assert sorted(sections) == list(range(1, len(modules) + 1))
-    assert len({s["slug"] for s in sections.values()}) == len(sections)
-    first = sections[2]["slug"]
-    items = C.checklist_items(spark, odd_dir, first).collect()
-    assert [r["item"] for r in sorted(items, key=lambda r: r["item_position"])] == [
-        line for pos, _, line in sorted(expected_items) if pos == 2
-    ]
-    assert C.checklist_items(spark, odd_dir, "no-such-section").count() == 0
+    filled = next(s for s in rows if rows[s]["item_count"] > 2)
+    items = C.checklist_items(spark, odd_dir, filled).collect()
+    assert sorted((r["item_position"], r["item"]) for r in items) == sorted(
+        (r["item_position"], r["item"]) for r in flat if r["slug"] == filled
+    )
+    assert C.checklist_items(spark, odd_dir, filled + " ").count() == 0
+    assert sum(r["item_count"] for r in rows.values()) == len(flat)

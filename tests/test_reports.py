@@ -19,6 +19,8 @@ ORACLE_CASES = [
     (R.tile_counts, R.TILE_COUNTS_SQL),
     (R.period_report_summary, R.PERIOD_REPORT_SUMMARY_SQL),
     (R.export_losses_csv, R.EXPORT_LOSSES_CSV_SQL),
+    (R.export_filtered_losses, R.EXPORT_FILTERED_LOSSES_SQL),
+    (R.export_attendance_period, R.EXPORT_ATTENDANCE_PERIOD_SQL),
     (R.activity_timeline, R.ACTIVITY_TIMELINE_SQL),
 ]
 
@@ -119,3 +121,17 @@ def test_export_shows_employees_their_own_losses(spark, small_dir):
     boss = t.users.where("role <> 'employe'").first()["id"]
     assert R.visible_losses(spark, small_dir, viewer_id=boss).count() == R.visible_losses(spark, small_dir).count()
     assert R.visible_losses(spark, small_dir, viewer_id=-1).isEmpty()
+
+
+def test_one_file_per_viewer_and_period(spark, odd_dir, tmp_path):
+    def lines(path):
+        with open(path.replace("file:", ""), encoding="utf-8-sig", newline="") as handle:
+            return list(csv.reader(handle, delimiter=";"))[1:]
+
+    paths = R.write_filtered_losses(spark, odd_dir, str(tmp_path / "losses"))
+    rows = R.export_filtered_losses(spark, odd_dir).orderBy("place").collect()
+    for viewer, path in paths.items():
+        assert lines(path) == [list(map(str, r[3:])) for r in rows if r["viewer_id"] == viewer]
+    path = R.write_attendance_period(spark, odd_dir, str(tmp_path / "register"))
+    register = R.export_attendance_period(spark, odd_dir).orderBy("place").collect()
+    assert lines(path) == [list(r[2:]) for r in register] and len(register) > 5
