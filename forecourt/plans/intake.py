@@ -457,7 +457,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-#: Partition column of append targets that know their rows' event time.
+#: Day of an append target's rows; its files are sorted by it.
 EVENT_DAY = "event_day"
 
 
@@ -471,23 +471,25 @@ def append_new(
     input, or a re-delivered batch, appends nothing twice.
 
     ``moment`` names the rows' event time, which copies of a row share. The
-    table is then partitioned by its day and only the days of ``rows`` are read.
+    table then gets a column ``event_day`` by which each batch is sorted into a
+    few files, and only the days that the batch spans are read: the files'
+    statistics rule the others out.
     """
     fresh = rows.dropDuplicates([key])
     if moment:
-        day = F.coalesce(F.to_date(moment).cast("string"), F.lit("unknown"))
-        fresh = fresh.withColumn(EVENT_DAY, day)
+        fresh = fresh.withColumn(EVENT_DAY, F.to_date(moment))
     if _exists(spark, path):
         existing = spark.read.schema(fresh.schema).parquet(path)
         if moment:
-            days = [r[0] for r in fresh.select(EVENT_DAY).distinct().collect()]
-            existing = existing.where(F.col(EVENT_DAY).isin(days))
+            day = F.col(EVENT_DAY)
+            first, last, unknown = fresh.agg(F.min(day), F.max(day), F.count_if(day.isNull())).first()
+            spanned = day.between(F.lit(first), F.lit(last)) if first else F.lit(False)
+            existing = existing.where(spanned | day.isNull() if unknown else spanned)
         existing = existing.select(F.col(key).alias("_seen"))
         fresh = fresh.join(existing, fresh[key] == existing["_seen"], "left_anti")
     if moment:
-        fresh.hint("rebalance", EVENT_DAY).write.mode("append").partitionBy(EVENT_DAY).parquet(path)
-    else:
-        fresh.write.mode("append").parquet(path)
+        fresh = fresh.repartitionByRange(EVENT_DAY).sortWithinPartitions(EVENT_DAY)
+    fresh.write.mode("append").parquet(path)
 
 
 def run_loss_intake(

@@ -424,53 +424,15 @@ def loss_value_quantiles(
 ) -> DataFrame:
     """Approximate median and 90th percentile of loss value per category.
 
-    Pass 1: ``percentile_approx`` keeps a mergeable sketch per group, so the
-    hot category is summarised partially in every task. It returns the
-    smallest value ``v`` whose rank reaches ``q x n``; when ``v`` opens a
-    long run of equal values its rank overshoots. Pass 2 counts, per
-    category, the values <= ``v`` and < ``v`` (and finds the largest value
-    below ``v``) by joining the per-category candidates, one row per
-    category. The largest value below ``v`` is kept only when its rank lies
-    within 1 % of ``q x n`` and the rank of ``v`` does not; otherwise ``v``,
-    whose run of equal values covers ``q x n``, is the answer.
+    ``percentile_approx`` keeps a mergeable sketch per group, so the hot category
+    is summarised partially in every task.
     """
     t = StationTables(spark, data_dir)
     p = t.products.select(F.col("id").alias("_p_id"), "category")
-    joined = t.losses.join(p, t.losses["product_id"] == p["_p_id"]).select(
-        "category", "value"
-    )
+    joined = t.losses.join(p, t.losses["product_id"] == p["_p_id"])
     q = F.percentile_approx("value", [0.5, 0.9], accuracy)
-    first = joined.groupBy("category").agg(q.alias("_q")).select(
-        F.col("category").alias("_cat"),
-        F.col("_q")[0].alias("_c50"),
-        F.col("_q")[1].alias("_c90"),
-    )
-    second = joined.join(first, joined["category"] == first["_cat"])
-    v = F.col("value")
-    counts = second.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[
-            agg
-            for tag in ("50", "90")
-            for agg in (
-                F.first(f"_c{tag}").alias(f"_v{tag}"),
-                F.count(F.when(v <= F.col(f"_c{tag}"), 1)).alias(f"_le{tag}"),
-                F.count(F.when(v < F.col(f"_c{tag}"), 1)).alias(f"_lt{tag}"),
-                F.max(F.when(v < F.col(f"_c{tag}"), v)).alias(f"_below{tag}"),
-            )
-        ],
-    )
-
-    def pick(tag: str, quantile: float) -> Column:
-        target = F.col("n") * F.lit(quantile)
-        band = F.col("n") * F.lit(0.01)
-        upper_ok = F.abs(F.col(f"_le{tag}") - target) <= band
-        lower_ok = F.abs(F.col(f"_lt{tag}") - target) <= band
-        use_lower = F.col(f"_below{tag}").isNotNull() & ~upper_ok & lower_ok
-        return F.when(use_lower, F.col(f"_below{tag}")).otherwise(F.col(f"_v{tag}"))
-
-    return counts.select(
-        "category", "n", pick("50", 0.5).alias("p50"), pick("90", 0.9).alias("p90")
+    return joined.groupBy("category").agg(F.count("*").alias("n"), q.alias("_q")).select(
+        "category", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
     )
 
 

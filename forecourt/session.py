@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +47,12 @@ def build_session(
     return spark
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Tell Python workers where this package lies, for sessions that were not
+    started with it (``--py-files``)."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[1]))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, configuring the context with it.
 

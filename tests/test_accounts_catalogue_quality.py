@@ -102,3 +102,13 @@ def test_replaced_dataset_is_checked_again(spark, tmp_path):
     bad.write.mode("overwrite").parquet(path)
     with pytest.raises(S.SchemaMismatch):
         S.read_table(spark, str(tmp_path), "users")
+
+
+def test_one_bad_file_among_many_makes_the_load_fail(spark, small_dir, tmp_path):
+    users = spark.read.parquet(f"{small_dir}/users.parquet")
+    folder = str(tmp_path / "users.parquet")
+    users.repartition(3).write.parquet(folder)
+    assert S.read_table(spark, str(tmp_path), "users").count() == users.count()
+    users.drop("email").coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(S.SchemaMismatch, match="missing column email"):
+        S.read_table(spark, str(tmp_path), "users")

@@ -3,6 +3,7 @@ file must end equal to the batch queries over the whole feed."""
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.plans import intake as I
 from forecourt.streaming import intake_streams as S
+from forecourt.streaming.snapshots import MergedTable
 from tests.conftest import rows_of_spark
 
 
@@ -116,10 +118,7 @@ def test_completion_stream_equals_batch(spark, odd_dir, tmp_path):
         S.start_completion_merge(spark, live, odd_dir, out, max_files=1)
 
     out = _replay(tmp_path, odd_dir, "completion_events", start)
-    from forecourt.sources.schemas import COMPLETIONS_SCHEMA
-
-    merged = S.read_latest(spark, S._paths(out)["completions"], COMPLETIONS_SCHEMA)
-    _same(merged, I.apply_task_completions(spark, odd_dir))
+    _same(S.completions(spark, out).read(), I.apply_task_completions(spark, odd_dir))
 
 
 def test_quiz_stream_equals_batch(spark, odd_dir, tmp_path):
@@ -165,15 +164,36 @@ def test_streams_read_feeds_saved_as_folders(spark, small_dir, tmp_path):
     _same(log, I.ingest_loss_declarations(spark, small_dir).select(*log.columns))
 
 
-def test_appending_reads_only_the_days_of_the_new_rows(spark, tmp_path):
-    path = str(tmp_path / "target")
-
-    def rows(*days):
-        return spark.sql(" union all ".join(f"select {d}L id, timestamp_ntz'2025-01-0{d} 10:00:00' at" for d in days))
-
-    I.append_new(spark, rows(1, 2), path, "id", "at")
-    # A file that cannot be read stands on another day than the new rows.
-    (tmp_path / "target" / "event_day=2025-01-01" / "part-x.parquet").write_bytes(b"no parquet")
-    I.append_new(spark, rows(2, 3), path, "id", "at")
-    later = spark.read.schema("id bigint").parquet(f"{path}/event_day=2025-01-02", f"{path}/event_day=2025-01-03")
-    assert sorted(r["id"] for r in later.collect()) == [2, 3]
+def test_appending_adds_few_files_sorted_by_day(spark, tmp_path):
+    path = tmp_path / "target"
+
+    def append(*ids):
+        rows = [(i, dt.datetime(2025, 1, 1) + dt.timedelta(days=i) if i < 900 else None) for i in ids]
+        I.append_new(spark, spark.createDataFrame(rows, "id bigint, at timestamp_ntz"), str(path), "id", "at")
+        return len(list(path.glob("part-*")))
+
+    first = append(*range(300), 900)
+    assert first <= 4
+    assert append(299, 299, 300, 900, 901) - first <= 4
+    stored = spark.read.parquet(str(path))
+    assert sorted(r["id"] for r in stored.collect()) == [*range(301), 900, 901]
+    days = [pq.read_table(f)["event_day"].to_pylist() for f in path.glob("part-*")]
+    assert all(d == sorted(d, key=lambda x: (x is not None, x or 0)) for d in days)
+
+
+def test_merging_leaves_other_buckets_alone(spark, tmp_path):
+    base = tmp_path / "table"
+    highest = lambda rows: rows.groupBy("id").agg(F.max("v").alias("v"))
+    table = MergedTable(spark, str(base), "id bigint, v int", ["id"], highest, buckets=8)
+    frame = lambda rows: spark.createDataFrame(rows, "id bigint, v int")
+    table.apply(frame([(i, 1) for i in range(200)]), 0)
+    before = {p: p.stat().st_mtime_ns for p in base.glob("data/*/bucket=*/part-*")}
+    for _ in range(2):  # the second time as after a crash
+        table.apply(frame([(7, 5), (7, 3)]), 1)
+    assert len(list(base.glob("data/v*1/bucket=*"))) == 1
+    assert before == {p: p.stat().st_mtime_ns for p in before}
+    assert {r.id: r.v for r in table.read().collect()} == {i: 5 if i == 7 else 1 for i in range(200)}
+    for epoch in (2, 3, 4):
+        table.apply(frame([(7, epoch + 5)]), epoch)
+    assert {int(p.name[1:]) for p in base.glob("data/v*")} == {0, 3, 4}
+    assert table.read().where("id = 7").first().v == 9
