@@ -3,11 +3,13 @@
 The tokenizers split a text into pre-tokens before they merge bytes, and no
 pre-token goes on past the end of a word. So a text can be encoded word by word
 (each with the white space before it) and the ids of a word can be kept. Texts
-with white space beyond the six ASCII characters are encoded whole.
+with white space beyond the six ASCII characters, or with the string of a special
+token, are encoded whole.
 """
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 
@@ -30,18 +32,21 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    ``limit`` bounds the number of words kept; when it is reached the store
-    starts anew, so memory stays bounded whatever the vocabulary.
+    ``limit`` bounds the number of words kept (some 250 MB); when it is reached
+    the store starts anew, so memory stays bounded whatever the vocabulary.
     """
 
     _by_model: dict[int, "Encoder"] = {}
 
-    def __init__(self, model: str, limit: int = 500_000):
+    def __init__(self, model: str, limit: int = 1_500_000):
+        # Spark runs a worker per core: threads of the tokenizer's own would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.limit = limit
         self.known: dict[str, bytes] = {}
         self.model = self.tokenizer.model
+        self.model._resize_cache(0)  # each word comes once, so a second store costs time only
         normalizer = self.tokenizer.normalizer
         self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         # How the vocabulary writes the bytes of accented letters, and a blank before a word.
@@ -93,7 +98,7 @@ class Encoder:
 
     def segments(self, text: str) -> list[str]:
         """Parts of a text whose ids do not depend on each other."""
-        if not text.isascii() and _OTHER_SPACE.search(text):
+        if not text.isascii() and _OTHER_SPACE.search(text) or any(token in text for token in self.special):
             return [text]
         return SEGMENT.findall(text)
 
