@@ -266,3 +266,44 @@ SELECT id, user_id, arrival_event_id,
             WHEN created_at <= end_at THEN 'on_shift' ELSE 'off_shift' END AS status
 FROM p WHERE rn = 1
 """
+
+
+def timesheet(shifts: DataFrame, longest_hours: int = 24) -> DataFrame:
+    """Seconds worked per employee and calendar day; night shifts are split at midnight.
+
+    A shift without an end, or longer than ``longest_hours``, is unclosed: it counts
+    no time, but shows up on the day it started.
+    """
+    start, end = F.col("start_at"), F.col("end_at")
+    length = seconds_between(start, end)
+    closed = F.coalesce(length <= longest_hours * 3600, F.lit(False))
+    # A shift that ends at midnight doesn't touch the day after.
+    last = F.when(closed & (length > 0), F.to_date(end - F.expr("INTERVAL 1 SECOND"))).otherwise(F.to_date(start))
+    days = shifts.select("*", closed.alias("_closed"), F.explode(F.sequence(F.to_date(start), last)).alias("day"))
+    midnight = F.col("day").cast("timestamp_ntz")
+    part = seconds_between(F.greatest(start, midnight), F.least(end, midnight + F.expr("INTERVAL 1 DAY")))
+    return days.groupBy("user_id", "day").agg(
+        F.sum(F.when(F.col("_closed"), part).otherwise(0)).alias("seconds"),
+        F.count_if(~F.col("_closed")).alias("unclosed_shifts"),
+    )
+
+
+def timesheet_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time worked per employee and calendar day, from the clocked shifts."""
+    return timesheet(work_shifts(spark, data_dir))
+
+
+TIMESHEET_BY_DAY_SQL = f"""
+WITH s AS (
+  SELECT *, coalesce(date_diff('second', start_at, end_at) <= 86400, false) AS closed FROM ({WORK_SHIFTS_SQL}) w),
+d AS (
+  SELECT user_id, closed, CAST(start_at AS DATE) AS day,
+         date_diff('second', start_at, least(end_at, date_trunc('day', start_at) + INTERVAL 1 DAY)) AS part
+  FROM s
+  UNION ALL
+  SELECT user_id, closed, CAST(end_at AS DATE), date_diff('second', date_trunc('day', end_at), end_at)
+  FROM s WHERE closed AND CAST(end_at AS DATE) > CAST(start_at AS DATE) AND end_at > date_trunc('day', end_at))
+SELECT user_id, day, CAST(sum(CASE WHEN closed THEN part ELSE 0 END) AS BIGINT) AS seconds,
+       CAST(count(CASE WHEN NOT closed THEN 1 END) AS BIGINT) AS unclosed_shifts
+FROM d GROUP BY 1, 2
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import (
@@ -552,3 +552,54 @@ b AS (
   FROM a)
 SELECT id, kept_id, user_id, value FROM b WHERE again
 """
+
+
+# --------------------------------------------------------------------------
+# unusual days
+
+USUAL_DAYS = 28
+
+
+def unusual_days(rows: DataFrame, times: int = 10, least_days: int = 5) -> DataFrame:
+    """Days on which more than ``times`` the usual value of a product was lost.
+
+    Usual is the mean of the ``USUAL_DAYS`` calendar days before, of which at least
+    ``least_days`` must have a loss. Losses without a valid day, or dated after
+    they were declared, are left out. Losses are added up per product and day
+    first, so a window holds a product's days, however many losses it has.
+    """
+    day = iso_day("loss_date")
+    daily = rows.withColumn("loss_day", day).where(F.col("loss_day") <= F.to_date("created_at")).groupBy(
+        "product_id", "loss_day"
+    ).agg(F.count("*").alias("losses"), F.sum(F.col("value").try_cast("decimal(28,6)")).alias("_total"))
+    history = Window.partitionBy("product_id").orderBy(F.unix_date("loss_day"))
+    before = history.rangeBetween(-USUAL_DAYS, -1)
+    days = daily.select(
+        "*", F.sum("_total").over(before).alias("_before"), F.count("*").over(before).alias("_days"),
+        F.min("loss_day").over(history).alias("_first"),
+    )
+    return days.where(
+        (F.col("_days") >= least_days) & (F.datediff("loss_day", "_first") >= USUAL_DAYS)
+        & (F.col("_total") * USUAL_DAYS > F.col("_before") * times)
+    ).select(
+        "product_id", "loss_day", "losses", F.col("_total").cast("double").alias("total"),
+        (F.col("_before").cast("double") / USUAL_DAYS).alias("usual"),
+    )
+
+
+def unusual_loss_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which far more of a product was lost than usual, a sign of theft or spoilage."""
+    return unusual_days(StationTables(spark, data_dir).losses)
+
+
+UNUSUAL_LOSS_DAYS_SQL = f"""
+WITH d AS (
+  SELECT product_id, {iso_day_sql('loss_date')} AS loss_day, CAST(count(*) AS BIGINT) AS losses,
+         sum(CAST(CAST(value AS VARCHAR) AS DECIMAL(28,6))) AS total
+  FROM losses WHERE {iso_day_sql('loss_date')} <= CAST(created_at AS DATE) GROUP BY 1, 2)
+SELECT a.product_id, a.loss_day, a.losses, CAST(a.total AS DOUBLE) AS total, CAST(sum(b.total) AS DOUBLE) / 28 AS usual
+FROM d a JOIN d b ON b.product_id = a.product_id AND b.loss_day BETWEEN a.loss_day - 28 AND a.loss_day - 1
+WHERE EXISTS (SELECT 1 FROM d c WHERE c.product_id = a.product_id AND c.loss_day <= a.loss_day - 28)
+GROUP BY a.product_id, a.loss_day, a.losses, a.total
+HAVING count(*) >= 5 AND a.total * 28 > 10 * sum(b.total)
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import week_start
@@ -630,3 +630,50 @@ SELECT c.user_id, CAST(date_trunc('week', c.completion_date) AS DATE) AS week_st
 FROM ({APPLY_TASK_COMPLETIONS_SQL}) c JOIN tasks t ON t.id = c.task_id
 GROUP BY 1, 2
 """
+
+
+FOLLOWED_FROM, FOLLOWED_TO = dt.date(2025, 1, 1), dt.date(2025, 6, 30)
+
+
+def missed_stretches(tasks: DataFrame, completions: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Runs of days from ``start`` to ``end`` on which nobody did an active task.
+
+    A task is due on each day from its creation on. A stretch lies between two
+    neighbouring days on which it was done, so no row per task and day is made.
+    """
+    due = active_tasks(tasks).select(
+        F.col("id").alias("task_id"), "responsible_user_id",
+        F.greatest(F.to_date("created_at"), F.lit(start)).alias("_from"),
+    ).where(F.col("_from") <= F.lit(end))
+    done = due.join(completions.select("task_id", F.col("completion_date").alias("_day")), "task_id").where(
+        F.col("_day").between(F.col("_from"), F.lit(end))
+    ).distinct()
+    stops = done.unionByName(due.withColumn("_day", F.lit(end + dt.timedelta(days=1))))
+    # A task has at most one stop per day of the period.
+    before = F.lag("_day").over(Window.partitionBy("task_id").orderBy("_day"))
+    first, last = F.coalesce(F.date_add(before, 1), F.col("_from")), F.date_sub("_day", 1)
+    return stops.select(
+        "task_id", first.alias("first_day"), last.alias("last_day"),
+        (F.datediff(last, first) + 1).cast("bigint").alias("days"), "responsible_user_id",
+    ).where("days > 0")
+
+
+def missed_task_stretches(
+    spark: SparkSession, data_dir: str, start: dt.date = FOLLOWED_FROM, end: dt.date = FOLLOWED_TO
+) -> DataFrame:
+    """Stretches of days on which an active task was neglected."""
+    t = StationTables(spark, data_dir)
+    return missed_stretches(t.tasks, completions_table(t.completion_events, t.tasks, t.users), start, end)
+
+
+MISSED_TASK_STRETCHES_SQL = f"""
+WITH days AS (SELECT CAST(range AS DATE) AS day FROM range(DATE '2025-01-01', DATE '2025-07-01', INTERVAL 1 DAY)),
+missed AS (
+  SELECT t.id AS task_id, t.responsible_user_id, d.day,
+         d.day - CAST(row_number() OVER (PARTITION BY t.id ORDER BY d.day) AS INTEGER) AS run
+  FROM tasks t JOIN days d ON d.day >= CAST(t.created_at AS DATE)
+  WHERE t.active = 1 AND NOT EXISTS (
+    SELECT 1 FROM ({APPLY_TASK_COMPLETIONS_SQL}) c WHERE c.task_id = t.id AND c.completion_date = d.day))
+SELECT task_id, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS BIGINT) AS days, responsible_user_id
+FROM missed GROUP BY task_id, responsible_user_id, run
+"""
