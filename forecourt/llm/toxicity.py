@@ -151,7 +151,8 @@ def fit_chain(
 def _best_limit(scores: np.ndarray, truth: np.ndarray, weight: np.ndarray) -> float:
     """The limit with the best F1 score, in the middle of the gap below it.
 
-    No score reaches the limit if the rows are all of one kind.
+    No score reaches the limit if the rows are all of one kind, or if the scores
+    tell so little that calling every row toxic would be best.
     """
     if len(np.unique(truth)) < 2:
         return float("inf")
@@ -160,4 +161,4 @@ def _best_limit(scores: np.ndarray, truth: np.ndarray, weight: np.ndarray) -> fl
     last = np.append(scores[1:] < scores[:-1], True)
     f1 = np.where(last, 2 * hits / (called + hits[-1]), -1)
     best = int(np.argmax(f1))
-    return float((scores[best] + scores[min(best + 1, len(scores) - 1)]) / 2)
+    return float((scores[best] + scores[best + 1]) / 2) if best + 1 < len(scores) else float("inf")
