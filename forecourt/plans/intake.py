@@ -326,22 +326,24 @@ def grade_attempts(attempts: DataFrame, quizzes: DataFrame) -> DataFrame:
     ).drop("_q_module", "_correct")
 
 
-def progress_from_graded(graded: DataFrame) -> DataFrame:
-    """Last attempt per (user, module) decides progress, even a failed one."""
-    last = latest_per_key(
-        graded, ["user_id", "module_id"], ["attempted_at", "attempt_id"], ["score", "passed"]
-    )
+def progress_values() -> list[F.Column]:
+    """What a graded attempt makes of the progress on its module."""
     passed = F.col("passed")
-    return last.select(
-        "user_id",
-        "module_id",
+    return [
         F.when(passed, TRAINING_DONE).otherwise(TRAINING_IN_PROGRESS).alias("status"),
-        F.when(passed, F.lit(100)).otherwise(F.lit(FAILED_ATTEMPT_PERCENT)).cast("int")
-        .alias("progress_percent"),
+        F.when(passed, F.lit(100)).otherwise(F.lit(FAILED_ATTEMPT_PERCENT)).cast("int").alias("progress_percent"),
         F.col("score").cast("int"),
         F.when(passed, F.col("attempted_at")).alias("validated_at"),
         F.col("attempted_at").alias("updated_at"),
+    ]
+
+
+def progress_from_graded(graded: DataFrame) -> DataFrame:
+    """Last attempt per (user, module) decides progress, even a failed one."""
+    last = latest_per_key(
+        graded, ["user_id", "module_id"], ["attempted_at", "attempt_id"], ["score", "passed"]
     )
+    return last.select("user_id", "module_id", *progress_values())
 
 
 def certificates_from_graded(graded: DataFrame) -> DataFrame:
