@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,6 +85,12 @@ def declared_value(text: Column | str, unit_price: Column) -> Column:
     return F.when(unit_price == 0, F.lit(0).cast(MONEY)).otherwise(value)
 
 
+def _given(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is worked out once, as a lambda's argument. Named
+    outright, each use would hold the value's whole expression again."""
+    return F.transform(F.array(value), then)[0]
+
+
 def _value_of_digits(text: Column, unit_price: Column) -> Column:
     """quantity x unit_price by long multiplication of the quantity's digits.
 
@@ -92,19 +99,31 @@ def _value_of_digits(text: Column, unit_price: Column) -> Column:
     as one number, and of the others only what they carry over is needed.
     """
     parts = r"^[+]?([0-9]*)[.]?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
-    whole = F.regexp_extract(text, parts, 1)
-    written = F.concat(whole, F.regexp_extract(text, parts, 2))
+    number = lambda text: F.struct(*[
+        F.regexp_extract(text, parts, i).alias(name) for i, name in enumerate(("whole", "decimals", "power"), 1)
+    ])
+    price = exact_decimal(unit_price)
+    return _given(_given(_given(text, number), _placed_digits), lambda placed: _rounded_product(placed, price))
+
+
+def _placed_digits(number: Column) -> Column:
+    """``point``: digits before the decimal point, once leading zeros are gone, below
+    zero if zeros follow the point; ``padded``: the digits with those zeros."""
+    written, power = F.concat(number["whole"], number["decimals"]), number["power"]
     digits = F.ltrim(written, F.lit("0"))
-    power = F.regexp_extract(text, parts, 3)
     far = F.when(power.startswith("-"), -(10**9)).otherwise(10**9)
     shift = F.when(power == "", 0).otherwise(F.coalesce(power.try_cast("int"), far)).cast("bigint")
-    # Number of digits before the point, once leading zeros are gone.
-    point = F.length(whole) + shift - (F.length(written) - F.length(digits))
-    places = F.greatest(point, F.lit(0)).cast("int")
-    padded = F.concat(F.repeat(F.lit("0"), F.greatest(-point, F.lit(0)).cast("int")), digits)
+    point = F.length(number["whole"]) + shift - (F.length(written) - F.length(digits))
+    # Farther away the digits don't matter: the amount is too large, or nothing.
+    zeros = F.least(F.greatest(-point, F.lit(0)), F.lit(99)).cast("int")
+    return F.struct(point.alias("point"), F.concat(F.repeat(F.lit("0"), zeros), digits).alias("padded"))
+
+
+def _rounded_product(placed: Column, price: Column) -> Column:
+    point, padded = placed["point"], placed["padded"]
+    places = F.least(F.greatest(point, F.lit(0)), F.lit(99)).cast("int")
     head = F.rpad(F.left(padded, places + 8), places + 8, F.lit("0"))
     quantity = F.concat(F.left(head, places), F.lit("."), F.right(head, F.lit(8)))
-    price = exact_decimal(unit_price)
     product = F.when(
         places <= 14, (quantity.try_cast(QUANTITY_EXACT) * price).try_cast(DecimalType(30, 13))
     ).otherwise((quantity.try_cast(DecimalType(25, 8)) * price.try_cast(DecimalType(8, 5))).try_cast(DecimalType(30, 13)))
