@@ -116,6 +116,37 @@ def _consistent() -> Column:
     return F.size(F.array_distinct("fillings.item")) == F.size("fillings")
 
 
+def _short_items(
+    docs: DataFrame, benchmark: DataFrame, size: int, doc_id: str, item_id: str, text: str
+) -> DataFrame | None:
+    """Copies of items with fewer than ``size`` words, as written but for letter case.
+
+    None if there are no such items. One or two words are said in many texts, so
+    items of that length are found only in documents that hold nothing else.
+    """
+    def worded(rows: DataFrame, key: str, name: str) -> DataFrame:
+        plain = F.lower(_plain(text))
+        return rows.where(F.col(key).isNotNull()).select(F.col(key).alias(name), F.split(plain, " ").alias("_words"))
+
+    count = F.size("_words")
+    items = worded(benchmark, item_id, "item_id").where((count < size) & (F.col("_words")[0] != "")).select(
+        "item_id", F.array_join("_words", " ").alias("_phrase"), count.alias("_size")
+    ).distinct()
+    lengths = [r["_size"] for r in items.select("_size").distinct().collect()]  # fewer than ``size`` numbers
+    if not lengths:
+        return None
+
+    def phrases(length: int) -> Column:
+        starts = F.sequence(F.lit(1), count - (length - 1))
+        found = F.transform(starts, lambda i: F.array_join(F.slice("_words", i, length), " "))
+        return F.when(count >= length if length > 2 else count == length, found).otherwise(F.array().cast("array<string>"))
+
+    spoken = worded(docs, doc_id, "doc_id").select(
+        "doc_id", F.explode(F.array_distinct(F.concat(*map(phrases, lengths)))).alias("_phrase")
+    )
+    return spoken.join(items, "_phrase").select("doc_id", "item_id", F.lit(1.0).alias("coverage"))
+
+
 def contaminated(
     docs: DataFrame, benchmark: DataFrame, size: int = 5, least: float = 0.8,
     doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text",
@@ -125,8 +156,8 @@ def contaminated(
     ``coverage`` is the share of the item's windows found in the document, at
     least ``least``. Windows of which fewer than three words are ordinary ones
     are found as written only; the share without them counts if it is larger, so
-    that other values do not hide a copy. Items with fewer than ``size`` words
-    cannot be found. Null and empty texts match nothing; repeated rows of an item or a
+    that other values do not hide a copy. Items with fewer than ``size`` words are
+    found as written only. Null and empty texts match nothing; repeated rows of an item or a
     document count once; rows without id are left out.
     """
     items = (
@@ -152,10 +183,14 @@ def contaminated(
         .withColumn("fillings", F.array_distinct(F.flatten("fillings")))
     )
     open_share = F.try_divide(F.size(F.array_intersect("hits", "open_places")), F.size("open_places"))
-    return (
+    found = (
         copies.where(_consistent())
         .groupBy("doc_id", "item_id").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("hits"))
         .join(windows, "item_id")
         .select("doc_id", "item_id", F.greatest(F.size("hits") / F.col("windows"), open_share).alias("coverage"))
         .where(F.col("coverage") >= least)
     )
+    short = _short_items(docs, benchmark, size, doc_id, item_id, text)
+    if short is None:
+        return found
+    return found.unionByName(short).groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"))

@@ -15,7 +15,7 @@ from forecourt.llm.packing import pack_sequences, token_pieces
 from forecourt.llm.quality_rules import judge_quality
 from forecourt.llm.repeats import drop_repeats
 from forecourt.llm.simhash import near_duplicates
-from forecourt.llm.simple8b import read_token_files, write_token_files
+from forecourt.llm.simple8b import file_order, read_token_files, write_token_files
 from forecourt.llm.storage import stored
 from forecourt.llm.token_counts import count_edited, repeated_line_edits
 from forecourt.llm.tokens import share_tokenizer
@@ -128,7 +128,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     # One row for each file; files are numbered in the order of their documents.
-    before = Window.orderBy(F.regexp_extract("file", r"part-(\d+)", 1).cast("int")).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(*file_order()).rowsBetween(Window.unboundedPreceding, -1)
     files = found.groupBy("file").agg(F.sum("n_tokens").alias("size")).select(
         "file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before")
     )

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.tokens import Encoder
@@ -25,6 +25,8 @@ MAGIC = 0x42385331
 RANKS = 4095
 BLOCK_WORDS = 1024
 SEGMENT_IDS = 1 << 20
+#: Segments in a file: some hundred megabytes, as readers load a file whole.
+FILE_SEGMENTS = 128
 #: Ranks in a word, and bits of each, by selector.
 COUNTS = np.array([5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 WIDTHS = 60 // COUNTS
@@ -127,13 +129,15 @@ class Segment:
 
 
 def write_token_files(
-    docs: DataFrame, tokenizer: Broadcast, end_id: int, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, tokenizer: Broadcast, end_id: int, doc_id: str = "doc_id", text: str = "text",
+    segment_ids: int = SEGMENT_IDS, file_segments: int = FILE_SEGMENTS,
 ) -> str:
     """Write the token ids of all texts, in order of ``doc_id``; return the new folder.
 
     Every document ends in ``end_id``, so null and empty texts have that id
     alone. Rows without id come first; rows that share an id are ordered by
-    their texts' hash. A task writes one file of its range of documents.
+    their texts' hash. A task writes its range of documents to one or more files of
+    ``file_segments`` segments, and begins a new segment after ``segment_ids`` ids.
     """
     end = end_id.to_bytes(4, "little")
 
@@ -145,7 +149,7 @@ def write_token_files(
                 keys.append(key)
                 texts.append(encoder.encode(value.as_py() or "") + end)
                 size += len(texts[-1]) // 4
-                if size >= SEGMENT_IDS:
+                if size >= segment_ids:
                     yield pa.RecordBatch.from_arrays([pa.array([write_segment(keys, texts)], pa.binary())], ["value"])
                     keys, texts, size = [], [], 0
         if keys:
@@ -158,15 +162,20 @@ def write_token_files(
         .repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
         .mapInArrow(encode, "value binary")
     )
-    segments.select(F.col("value").cast("string")).write.text(path)
+    segments.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", file_segments).text(path)
     return path
 
 
+def file_order(file: str = "file") -> list[Column]:
+    """Order in which files were written: by the number of the task, then of the file."""
+    return [F.regexp_extract(file, pattern, 1).cast("int") for pattern in (r"part-(\d+)", r"-c(\d+)")]
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, file, place, start, ids`` of every document in a folder.
 
-    ``file`` and ``place`` (the document's number in its file) give the order of
-    writing; ``start`` counts the ids before the document in its file.
+    ``file`` (see ``file_order``) and ``place`` (the document's number in its file)
+    give the order of writing; ``start`` counts the ids before the document in its file.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

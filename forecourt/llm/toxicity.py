@@ -26,11 +26,11 @@ def _words(text: str) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+")
 
 
-def _telling_words(rows: DataFrame, categories: list[str], most: int) -> list[str]:
+def _telling_words(rows: DataFrame, categories: list[str]) -> list[str]:
     """Words whose presence goes with a category, by the chi-squared statistic.
 
     Only words in at least four rows and beyond chance (15 is reached by one
-    word in ten thousand) are taken; the ``most`` strongest stay.
+    word in ten thousand) are taken. The sample bounds their number.
     """
     totals = rows.agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories)).first()
     words = rows.select(F.explode(F.array_distinct("words")).alias("word"), *categories).where("word <> ''")
@@ -43,8 +43,7 @@ def _telling_words(rows: DataFrame, categories: list[str], most: int) -> list[st
         return (F.col(category) - expected) ** 2 / spread
 
     best = F.greatest(*(strength(c) for c in categories), F.lit(0))
-    chosen = counts.select("word", best.alias("strength")).where("strength > 15").orderBy(F.desc("strength"), "word")
-    return [r["word"] for r in chosen.limit(most).collect()]
+    return [r["word"] for r in counts.where(best > 15).select("word").orderBy("word").collect()]
 
 
 class ToxicityChain:
@@ -108,12 +107,12 @@ def _sample(labelled: DataFrame, categories: list[str], most: int) -> DataFrame:
 
 
 def fit_chain(
-    docs: DataFrame, labels: DataFrame, categories: list[str], most_rows: int = 20_000, most_words: int = 200
+    docs: DataFrame, labels: DataFrame, categories: list[str], most_rows: int = 20_000
 ) -> ToxicityChain:
     """Fit one model for each category of ``labels`` (0 or 1), in the given order.
 
     The models are fitted on at most ``most_rows`` labelled documents, with rows
-    of both kinds of the last category, and at most ``most_words`` words. Labels
+    of both kinds of the last category. Labels
     without document and rows with null labels are left out. With no labelled
     row of each kind for the last category nothing is called toxic; without any
     labelled row all scores are 0.
@@ -126,7 +125,7 @@ def fit_chain(
         .select("doc_id", _words("text").alias("words"), "weight", *categories)
         .withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(_FOLDS)))
     )
-    vocabulary = _telling_words(rows, categories, most_words)
+    vocabulary = _telling_words(rows, categories)
     # The sample is small: few tasks make the many short passes of each fit faster.
     rows = stored(_with_vector(rows, vocabulary, "words").drop("words").coalesce(4))
     sizes = {r["fold"]: r["count"] for r in rows.groupBy("fold").count().collect()}

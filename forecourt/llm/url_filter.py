@@ -88,6 +88,10 @@ def _knowing(spark: SparkSession, key: str, levels: list[np.ndarray], first: int
     return count(F.concat(*(_bits(key, first + i, 64 * len(level)) for i, level in enumerate(levels))))
 
 
+class ListTooLong(ValueError):
+    """A list whose filters would take more memory than allowed."""
+
+
 class Cascade:
     """Exact membership of the keys it was built over."""
 
@@ -103,28 +107,28 @@ def build_cascade(keys: DataFrame, max_bytes: int = 256 << 20) -> Cascade:
     """Cascade over ``keys``: ``key`` (distinct, not null) and ``listed``.
 
     ``keys`` must hold every key that will be asked for. The filters go to the
-    driver and to every executor, about 10 bits for each listed key; a list that
-    needs more than ``max_bytes`` is refused before anything is gathered, and
-    should be joined instead.
+    driver and to every executor, about 10 bits for each listed key. A list that
+    needs more than ``max_bytes`` raises ``ListTooLong`` before anything is gathered.
     """
     spark, levels = keys.sparkSession, []
     inside, outside = keys.where("listed"), keys.where("not listed")
     while count := inside.count():
         size = 64 * math.ceil((count * _BITS_PER_KEY + 64) / 64)
         if size > 8 * max_bytes:
-            raise ValueError(f"a filter of {count} keys takes over {max_bytes} bytes")
+            raise ListTooLong(f"a filter of {count} keys takes over {max_bytes} bytes")
         levels.append(_filter_of(inside, len(levels), size))
         mistaken = _knowing(spark, "key", levels[-1:], len(levels) - 1) == 1
         inside, outside = stored(outside.where(mistaken)), inside
     return Cascade(spark, levels)
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], blocked_words: tuple[str, ...], url: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[UrlRule], blocked_words: tuple[str, ...], url: str = "url", max_bytes: int = 256 << 20) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every page.
 
     The longest rule that fits decides. Other pages are blocked if their host is
     listed: the list holds the corpus's hosts with one of ``blocked_words`` in a
-    part of their name, worked out once for each host. Null or malformed urls
+    part of their name, worked out once for each host. A list whose filters need more
+    than ``max_bytes`` is joined instead, with the same result. Null or malformed urls
     have an empty host and are allowed, unless a rule fits. Repeated rows are
     judged alike; columns of the added names are replaced.
     """
@@ -132,8 +136,13 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], blocked_words: tuple[str,
     name, verdict = longest_rule(rules)
     listed = F.col("key").rlike(r"(^|[.-])(" + "|".join(blocked_words) + r")([.-]|$)")
     hosts = stored(judged.select(F.col("host").alias("key")).distinct().withColumn("listed", listed))
-    cascade = build_cascade(hosts)
-    by_list = F.when(cascade.contains("host"), "block").otherwise("allow")
+    try:
+        is_listed = build_cascade(hosts, max_bytes).contains("host")
+    except ListTooLong:
+        long_list = hosts.where("listed").select(F.col("key").alias("_listed_host"))
+        judged = judged.drop("_listed_host").join(long_list, judged["host"] == long_list["_listed_host"], "left")
+        is_listed = F.col("_listed_host").isNotNull()
+    by_list = F.when(is_listed, "block").otherwise("allow")
     return judged.withColumns({"rule": name, "_ruled": verdict, "_listed": by_list}).withColumn(
         "verdict", F.coalesce("_ruled", "_listed")
-    ).drop("_ruled", "_listed")
+    ).drop("_ruled", "_listed", "_listed_host")

@@ -15,7 +15,7 @@ from forecourt.llm.packing import best_two_fit, pack_sequences, token_pieces
 from forecourt.llm.quality_rules import judge_quality
 from forecourt.llm.repeats import drop_repeats
 from forecourt.llm.simhash import near_duplicates
-from forecourt.llm.simple8b import Segment, read_token_files, write_segment, write_token_files
+from forecourt.llm.simple8b import Segment, file_order, read_token_files, write_segment, write_token_files
 from forecourt.llm.token_counts import count_edited, repeated_line_edits
 from forecourt.llm.tokens import share_tokenizer
 from forecourt.llm.toxicity import fit_chain
@@ -122,6 +122,18 @@ def test_token_files_round_trip(spark, docs, tokenizer_file):
     assert Counter((r.doc_id, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in rows) == want
 
 
+def test_a_task_may_write_many_files(spark, docs, tokenizer_file):
+    tokenizer = share_tokenizer(spark, tokenizer_file)
+    read = lambda **sizes: read_token_files(spark, write_token_files(docs, tokenizer, 0, **sizes))
+    many, whole = (
+        [(r.doc_id, r.ids) for r in rows.orderBy(*file_order(), "place").collect()]
+        for rows in (read(segment_ids=50, file_segments=2), read())
+    )
+    assert many == whole
+    files = read(segment_ids=50, file_segments=2).select(*file_order()).distinct().collect()
+    assert len(files) > len({r[0] for r in files})
+
+
 def test_segment_keeps_rare_and_large_ids():
     ids = np.concatenate([np.arange(9000), np.full(500, 7), [2**32 - 1, 0]]).astype("<u4")
     segment = Segment(write_segment([3, None], [ids.tobytes(), b""]))
@@ -173,6 +185,13 @@ def test_short_questions_are_found(spark):
     assert found_items(spark, docs, items) == {(0, 0), (1, 1), (2, 2), (3, 2)}
 
 
+def test_items_below_the_window_size_are_found(spark):
+    # Made-up benchmark items and documents.
+    items = ["Name the largest ocean", "Why?", "", "Define entropy briefly"]
+    docs = ["please name the largest ocean, then go on", "Name the very largest ocean", "why", "but why not", "", None, "Define entropy briefly. Name the largest ocean!"]
+    assert found_items(spark, docs, items) == {(0, 0), (2, 1), (6, 0), (6, 3)}
+
+
 def test_attached_units_and_endings_may_change(spark):
     # Made-up benchmark items and documents.
     item = "every week the shop sells {} of its old bread at a lower price and {} sister then takes {} of it home for the hens"

@@ -52,5 +52,8 @@ def test_longest_rule_decides(spark, workers_find_package):
     }
     rules = [UrlRule("com", "/", "allow"), UrlRule("example.com", "/en/", "block"), UrlRule("www.example.com", "/en/", "allow")]
     pages = spark.createDataFrame([(u, "clash") for u in urls], "url string, host string")
-    for r in judge_urls(pages, rules, ("casino",)).collect():
-        assert (r.host, r.path, r.rule, r.verdict) == urls[r.url]
+    for max_bytes in (1 << 20, 1):  # by filters, and by a join as for very long lists
+        judged = judge_urls(pages, rules, ("casino",), max_bytes=max_bytes)
+        assert judged.columns == ["url", "host", "path", "rule", "verdict"] and judged.count() == len(urls)
+        for r in judged.collect():
+            assert (r.host, r.path, r.rule, r.verdict) == urls[r.url]
