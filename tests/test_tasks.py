@@ -75,6 +75,20 @@ def test_fan_out_and_personal_lists(spark):
     assert (fig[1]["total"], fig[1]["completed"], fig[2]["total"]) == (2, 1, 1)
 
 
+def test_employee_and_task_pairs_are_not_shuffled(spark, small_dir, capsys):
+    T.tasks_for_employees(spark, small_dir).explain()
+    lines = capsys.readouterr().out.splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    at = next(i for i, line in enumerate(lines) if "NestedLoopJoin" in line or "CartesianProduct" in line)
+    above, level = [], depth(lines[at])
+    for line in reversed(lines[:at]):
+        if depth(line) < level:
+            above.append(line)
+            level = depth(line)
+    assert any("Union" in line for line in above)
+    assert not any("Exchange" in line or "Join" in line for line in above)
+
+
 def test_percent_truncates(spark):
     from forecourt.functions.numbers import percent
 
