@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.tokens import Encoder
+from forecourt.llm.words import portions
 from forecourt.session import scratch_path
 
 MAGIC = 0x42385331
@@ -30,12 +31,16 @@ FILE_SEGMENTS = 128
 #: Ranks in a word, and bits of each, by selector.
 COUNTS = np.array([5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 WIDTHS = 60 // COUNTS
+#: Bits that each rank needs.
+RANK_BITS = np.searchsorted(1 << np.arange(13), np.arange(RANKS + 1), side="right").astype(np.uint8)
+#: Ids below this are ranked by a table, others by a search.
+TABLE_IDS = 1 << 20
 
 
 def pack_ranks(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words for ranks up to ``RANKS``, and the number of the first rank of each."""
     need = np.zeros(len(ranks) + 60, dtype=np.uint8)
-    need[: len(ranks)] = np.searchsorted(1 << np.arange(13), ranks, side="right")
+    need[: len(ranks)] = RANK_BITS[ranks]
     selector = np.zeros(len(ranks), dtype=np.uint8)
     widest, span = need, 1
     for i, (count, width) in enumerate(zip(COUNTS.tolist(), WIDTHS.tolist())):
@@ -77,10 +82,14 @@ def write_segment(doc_ids: list[int | None], texts: list[bytes]) -> bytes:
     ids = np.frombuffer(b"".join(texts), dtype="<u4")
     seen, times = np.unique(ids, return_counts=True)
     frequent = seen[np.argsort(-times, kind="stable")[:RANKS]]
-    order = np.argsort(frequent)
-    at = np.minimum(np.searchsorted(frequent, ids, sorter=order), len(frequent) - 1)
-    found = order[at] if len(order) else at
-    ranks = np.where(frequent[found] == ids, found + 1, 0) if len(ids) else at
+    if len(seen) and seen[-1] >= TABLE_IDS:
+        order = np.argsort(frequent)
+        found = order[np.minimum(np.searchsorted(frequent, ids, sorter=order), len(frequent) - 1)]
+        ranks = np.where(frequent[found] == ids, found + 1, 0)
+    else:
+        table = np.zeros(TABLE_IDS, dtype=np.int64)
+        table[frequent] = np.arange(1, len(frequent) + 1)
+        ranks = table[ids]
     words, start = pack_ranks(ranks)
     escaped, blocks = ids[ranks == 0], start[::BLOCK_WORDS]
     header = [MAGIC, len(doc_ids), len(ids), len(frequent), len(blocks), len(words), len(escaped)]
@@ -144,10 +153,10 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder.shared(tokenizer)
         keys, texts, size = [], [], 0
-        for batch in batches:
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for part in (part for batch in batches for part in portions(batch, 1)):
+            for key, ids in zip(part.column(0).to_pylist(), encoder.encode_column(part.column(1))):
                 keys.append(key)
-                texts.append(encoder.encode(value.as_py() or "") + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // 4
                 if size >= segment_ids:
                     yield pa.RecordBatch.from_arrays([pa.array([write_segment(keys, texts)], pa.binary())], ["value"])
@@ -168,7 +177,7 @@ def write_token_files(
 
 def file_order(file: str = "file") -> list[Column]:
     """Order in which files were written: by the number of the task, then of the file."""
-    return [F.regexp_extract(file, pattern, 1).cast("int") for pattern in (r"part-(\d+)", r"-c(\d+)")]
+    return [F.regexp_extract(file, pattern, 1).cast("int") for pattern in (r"^part-(\d+)", r"-c(\d+)[^-]*$")]
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -12,11 +12,17 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from forecourt.llm.words import spaced_words
+
 SEGMENT = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 #: A word that is one pre-token of letters and at most one of signs.
 _PLAIN_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*$%&#|]*)")
@@ -43,6 +49,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.undivided = "|".join([_OTHER_SPACE.pattern, *map(re.escape, self.special)])
         self.limit = limit
         self.known: dict[str, bytes] = {}
         self.model = self.tokenizer.model
@@ -53,6 +60,9 @@ class Encoder:
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.bytes = {b: split(chr(0xC0 | b & 0x3F))[0][0][1] for b in range(0x80, 0xC0)} | {0xC3: split("é")[0][0][0]}
         self.blank = split(" a")[0][0][:-1]
+        begins = [number for token, number in self.tokenizer.get_vocab().items() if self.blank and token.startswith(self.blank)]
+        self.begins = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.begins[begins] = True
 
     @classmethod
     def shared(cls, model: Broadcast) -> "Encoder":
@@ -72,16 +82,30 @@ class Encoder:
         if len(self.known) + 2 * len(unknown) > self.limit:
             self.known.clear()
             unknown = set(segments)
-        others = []
+        words, others = [], []
         for segment in unknown:
             word = _PLAIN_WORD.fullmatch(segment)
             if word:
-                self.known[segment] = self._letters(word[1], word[2]) + (self._whole(word[3]) if word[3] else b"")
+                words.append((segment, *word.groups()))
             else:
                 others.append(segment)
+        if self.blank:
+            spaced = {f" {word}" for _, blank, word, _ in words if blank}
+            self._learn_spaced([word for word in spaced if word not in self.known])
+        for segment, blank, word, signs in words:
+            self.known[segment] = self._letters(blank, word) + (self._whole(signs) if signs else b"")
         for segment, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[segment] = _packed(found.ids)
 
+    def _learn_spaced(self, words: list[str], size: int = 1000) -> None:
+        """Encode words of letters with a blank before each as one text: where the
+        vocabulary writes the blank, the next word's ids begin."""
+        texts = ["".join(words[i : i + size]) for i in range(0, len(words), size)]
+        for i, found in enumerate(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, dtype="<u4")
+            data, cuts = ids.tobytes(), [*(4 * np.flatnonzero(self.begins[ids])).tolist(), 4 * len(ids)]
+            self.known.update(zip(words[i * size : (i + 1) * size], map(data.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+
     def _letters(self, blank: str, word: str) -> bytes:
         if (ids := self.known.get(blank + word)) is None:
             plain = word.lower() if self.lowers else word
@@ -113,6 +137,20 @@ class Encoder:
         """Ids of a whole text."""
         return b"".join(self._ids(self.segments(text)))
 
+    def encode_column(self, column: pa.Array) -> Iterator[bytes]:
+        """Ids of each text of a column; a null text has none. Each distinct word of the
+        column is looked up once."""
+        parts, first = spaced_words(column)
+        coded = parts.dictionary_encode()
+        whole = pc.match_substring_regex(column, self.undivided).to_pylist()
+        ids = self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        codes, bounds = coded.indices.to_numpy(), first.tolist()
+        for row, alone in enumerate(whole):
+            if alone:
+                yield self._whole(column[row].as_py())
+            else:
+                yield b"".join(map(ids.__getitem__, codes[bounds[row] : bounds[row + 1]].tolist()))
+
     def counts(self, segments: list[str]) -> list[int]:
         """Number of ids of each segment."""
         return [len(ids) // 4 for ids in self._ids(segments)]

@@ -54,6 +54,19 @@ def find_words(column: pa.Array) -> Words:
     return Words(data, start, end, np.searchsorted(start, bounds))
 
 
+def spaced_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """A text column cut after each word, so that blanks stay before the next word or
+    alone at the end; parts ``first[i]`` to ``first[i + 1]`` make up document i."""
+    data, bounds = text_bytes(column)
+    blank = _BLANK[data]
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[1:-1] = blank[1:] & ~blank[:-1]
+    cut[bounds] = True
+    cuts = np.flatnonzero(cut)
+    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return parts, np.searchsorted(cuts, bounds)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the information of 64-bit values over all their bits."""
     values = (values ^ (values >> np.uint64(32))) * _STEP

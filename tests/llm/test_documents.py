@@ -134,6 +134,14 @@ def test_a_task_may_write_many_files(spark, docs, tokenizer_file):
     assert len(files) > len({r[0] for r in files})
 
 
+def test_files_of_a_task_are_in_order_whatever_the_job_is_called(spark):
+    # Made-up names: the job's random id may hold a part like that of a file's number.
+    names = [f"part-{task:05}-0a1b2c3d-1111-c{other}-8888-0123456789ab-c{file:03}.txt" for task, file, other in
+             ((0, 0, 900), (0, 1, 800), (0, 2, 700), (1, 0, 600))]
+    rows = spark.createDataFrame([(name,) for name in reversed(names)], "file string")
+    assert [r.file for r in rows.orderBy(*file_order()).collect()] == names
+
+
 def test_segment_keeps_rare_and_large_ids():
     ids = np.concatenate([np.arange(9000), np.full(500, 7), [2**32 - 1, 0]]).astype("<u4")
     segment = Segment(write_segment([3, None], [ids.tobytes(), b""]))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import struct
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -24,3 +25,15 @@ def test_ids_are_those_of_the_library(name, limit):
     for text in TEXTS * 2:
         ids = library.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text) == struct.pack(f"<{len(ids)}I", *ids)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_column_has_the_ids_of_its_texts(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    with open(path, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    library = Tokenizer.from_file(path)
+    texts = [None, *TEXTS, " tail \n\n", "a b", "b c, a été!"] * 2
+    ids = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert list(encoder.encode_column(pa.array(texts).slice(3))) == [struct.pack(f"<{len(i)}I", *i) for i in ids[3:]]
+    assert list(encoder.encode_column(pa.array([], pa.string()))) == []
