@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,19 +42,25 @@ def rule_violations(
     )
 
 
-def duplicate_values(df: DataFrame, table_name: str, column: str) -> DataFrame:
-    """Values of ``column`` held by more than one row (nulls ignored)."""
-    return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-        .select(
-            F.lit(table_name).alias("table_name"),
-            F.lit(column).alias("column_name"),
+def duplicate_values(keys: Iterable[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Values held by more than one row (nulls ignored) in columns that should be unique.
+
+    ``keys`` gives tables, their names and a column of each. Most values occur once, so
+    counting takes memory for nearly every row. All values are therefore dealt out over
+    a fixed number of partitions, which aren't merged however well the values compress.
+    """
+    parts = [
+        df.where(F.col(column).isNotNull()).select(
+            F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
             F.col(column).cast("string").alias("key_value"),
-            F.col("occurrences").cast("bigint"),
         )
+        for df, table_name, column in keys
+    ]
+    values = reduce(DataFrame.unionByName, parts)
+    count = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        values.repartition(count, *values.columns).groupBy(*values.columns)
+        .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
     )
 
 

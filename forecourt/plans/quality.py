@@ -94,8 +94,7 @@ UNIQUE_KEYS = (
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values held by more than one row in keys that must be unique."""
     t = StationTables(spark, data_dir)
-    parts = [duplicate_values(t[table], table, column) for table, column in UNIQUE_KEYS]
-    return reduce(DataFrame.unionByName, parts)
+    return duplicate_values((t[table], table, column) for table, column in UNIQUE_KEYS)
 
 
 DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from forecourt.operators import fold, pairs, scope, sequence
+from forecourt.operators import fold, pairs, quality, scope, sequence
 
 
 def test_hot_group_is_spread_and_numbered_densely(spark):
@@ -68,3 +68,10 @@ def test_scoped_rows_and_replicated_pairs(spark):
     listed = pairs.replicated_pairs(large, small, buckets=5)
     assert listed.count() == 3500
     assert listed.select("u", "m").distinct().count() == 3500
+
+
+def test_unique_values_are_counted_in_all_partitions(spark):
+    rows = spark.range(0, 2000).select((F.col("id") % 1999).alias("k"), F.lit(None).cast("string").alias("empty"))
+    found = quality.duplicate_values([(rows, "t", "k"), (rows, "t", "empty"), (rows.limit(5), "u", "k")])
+    assert [tuple(r) for r in found.collect()] == [("t", "k", "0", 2)]
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
